@@ -1,0 +1,209 @@
+"""Keyed state processors that emit one row per input row on a stream.
+
+Spark's streaming aggregation emits at most one row per key and micro-batch,
+and ``OVER`` windows are not allowed on streams, so running aggregates keep
+their own per-key state with ``applyInPandasWithState``.  Within a
+micro-batch a key's rows are sorted by the ordering column; the state carries
+the aggregate across micro-batches and restarts (it lives in the
+checkpoint).  The result equals the batch operator as long as the ordering
+column never goes backwards between micro-batches.  One key's rows of one
+micro-batch are processed together, so a per-trigger cap bounds the memory a
+hot key needs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from rillet._shipping import ship_package
+
+
+def _frames(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def running_sum_stream(
+    df: DataFrame, key: str, order_by: str, value: str, out: str = "running_count"
+) -> DataFrame:
+    """Streaming running sum per key; 64-bit, null while all values are null."""
+    ship_package()
+    schema = f"{order_by} long, {key} string, {out} long"
+
+    def fn(k, pdfs, state):
+        pdf = _frames(pdfs, [order_by])
+        if pdf.empty:
+            return
+        total, seen = state.get if state.exists else (0, False)
+        vals = pdf[value]
+        cum = vals.fillna(0).astype("int64").cumsum().to_numpy() + int(total)
+        seen_so_far = (vals.notna().cumsum().to_numpy() > 0) | bool(seen)
+        state.update((int(cum[-1]), bool(seen_so_far[-1])))
+        running = pd.array(np.where(seen_so_far, cum, 0), dtype="Int64")
+        running[~seen_so_far] = pd.NA
+        yield pd.DataFrame({order_by: pdf[order_by].astype("int64"), key: [k[0]] * len(pdf), out: running})
+
+    return df.groupBy(key).applyInPandasWithState(
+        fn, schema, "total long, seen boolean", "append", GroupStateTimeout.NoTimeout)
+
+
+def running_min_stream(
+    df: DataFrame, key: str, order_by: str, value: str, first_time: str,
+    out: str = "min_count",
+) -> DataFrame:
+    """Streaming running minimum per key, with the key's first row's id and time."""
+    ship_package()
+    schema = (f"{order_by} long, {key} string, {out} int, first_{order_by} long, "
+              f"first_{first_time} long")
+
+    def fn(k, pdfs, state):
+        pdf = _frames(pdfs, [order_by])
+        if pdf.empty:
+            return
+        if state.exists:
+            has, cur, first_id, first_us = state.get
+        else:
+            has, cur = False, 0
+            first_id = int(pdf[order_by].iloc[0])
+            first_us = int(pdf[first_time].iloc[0])
+        result = pd.array([None] * len(pdf), dtype="Int32")
+        for i, v in enumerate(pdf[value]):
+            if not pd.isna(v) and (not has or int(v) < cur):
+                has, cur = True, int(v)
+            if has:
+                result[i] = cur
+        state.update((has, cur, first_id, first_us))
+        yield pd.DataFrame({
+            order_by: pdf[order_by].astype("int64"), key: [k[0]] * len(pdf),
+            out: result, f"first_{order_by}": [first_id] * len(pdf),
+            f"first_{first_time}": [first_us] * len(pdf),
+        })
+
+    micros = df.select(order_by, key, value, F.unix_micros(first_time).alias(first_time))
+    res = micros.groupBy(key).applyInPandasWithState(
+        fn, schema, "has boolean, cur int, first_id long, first_us long", "append",
+        GroupStateTimeout.NoTimeout)
+    return res.withColumn(f"first_{first_time}", F.timestamp_micros(f"first_{first_time}"))
+
+
+def running_min_by_stream(
+    df: DataFrame, key: str, order_by: str, value: str, latest_wins: bool = True,
+) -> DataFrame:
+    """Streaming holder of the running minimum per key (latest wins ties)."""
+    ship_package()
+    schema = f"{order_by} long, {key} string, min_{order_by} long, min_{value} int"
+
+    def fn(k, pdfs, state):
+        pdf = _frames(pdfs, [order_by])
+        if pdf.empty:
+            return
+        has, cur_v, cur_o = state.get if state.exists else (False, 0, 0)
+        ids = pdf[order_by].to_numpy()
+        vals = pdf[value]
+        out_o = pd.array([None] * len(pdf), dtype="Int64")
+        out_v = pd.array([None] * len(pdf), dtype="Int32")
+        for i, (o, v) in enumerate(zip(ids, vals)):
+            if not pd.isna(v):
+                v = int(v)
+                if not has or v < cur_v or (v == cur_v and latest_wins):
+                    has, cur_v, cur_o = True, v, int(o)
+            if has:
+                out_o[i], out_v[i] = cur_o, cur_v
+        state.update((has, cur_v, cur_o))
+        yield pd.DataFrame({order_by: ids.astype("int64"), key: [k[0]] * len(pdf),
+                            f"min_{order_by}": out_o, f"min_{value}": out_v})
+
+    return df.groupBy(key).applyInPandasWithState(
+        fn, schema, "has boolean, v int, o long", "append", GroupStateTimeout.NoTimeout)
+
+
+def as_of_enrich_stream(connected: DataFrame) -> DataFrame:
+    """Enrich events with the latest profile of their user, on a connected stream.
+
+    ``connected`` has ``side`` ('event' or 'profile'), ``guid``, ``arrival_ts``,
+    and flat ``log_id`` (events) and ``update_id``, ``age``, ``city`` (profiles).
+    State per user is the whole latest profile row and never expires.  Within
+    a micro-batch rows go in (arrival_ts, profiles first, update_id) order, so
+    a profile arriving at the same instant as an event counts.  Each event is
+    emitted once, with what was known at its arrival.
+    """
+    ship_package()
+    schema = "log_id long, guid long, update_id long, age int, city string"
+
+    def fn(k, pdfs, state):
+        pdf = _frames(pdfs, ["_us"])
+        if pdf.empty:
+            return
+        pdf["_side"] = (pdf["side"] == "event").astype("int8")
+        pdf = pdf.sort_values(["_us", "_side", "update_id"], kind="stable")
+        has, uid, age, city = state.get if state.exists else (False, None, None, None)
+        rows = []
+        for side, log_id, u, a, c in zip(pdf["_side"], pdf["log_id"], pdf["update_id"], pdf["age"], pdf["city"]):
+            if side == 0:
+                has = True
+                uid = int(u)
+                age = None if pd.isna(a) else int(a)
+                city = None if c is None or (isinstance(c, float) and np.isnan(c)) else c
+            else:
+                rows.append((int(log_id), uid if has else None, age if has else None, city if has else None))
+        state.update((has, uid, age, city))
+        if rows:
+            out = pd.DataFrame(rows, columns=["log_id", "update_id", "age", "city"])
+            yield pd.DataFrame({
+                "log_id": out["log_id"].astype("int64"), "guid": [k[0]] * len(out),
+                "update_id": pd.array(out["update_id"], dtype="Int64"),
+                "age": pd.array(out["age"], dtype="Int32"), "city": out["city"].astype(object),
+            })
+
+    staged = connected.select("side", "guid", F.unix_micros("arrival_ts").alias("_us"),
+                              "log_id", "update_id", "age", "city")
+    return staged.groupBy("guid").applyInPandasWithState(
+        fn, schema, "has boolean, update_id long, age int, city string", "append",
+        GroupStateTimeout.NoTimeout)
+
+
+def idle_alerts_stream(lines: DataFrame, source: str = "source", arrival: str = "arrival_ts",
+                       timeout_ms: int = 3000) -> DataFrame:
+    """Live silent-period alerts per feed.
+
+    ``lines`` must carry a watermark on ``arrival``.  State per feed holds its
+    last arrival.  Each micro-batch reports every gap between consecutive
+    arrivals longer than the timeout (also across micro-batches).  An
+    event-time timeout at last arrival + timeout fires an open alert
+    (``idle_to`` null) once the watermark shows the feed has been silent that
+    long while other feeds kept arriving.
+    """
+    ship_package()
+    schema = f"{source} string, idle_from long, idle_to long"
+
+    def fn(k, pdfs, state):
+        if state.hasTimedOut:
+            (last_us,) = state.get
+            state.remove()
+            yield pd.DataFrame({source: [k[0]], "idle_from": [last_us],
+                                "idle_to": pd.array([None], dtype="Int64")})
+            return
+        pdf = _frames(pdfs, ["_us"])
+        if pdf.empty:
+            return
+        us = pdf["_us"].to_numpy(dtype="int64")
+        prev = np.concatenate([[state.get[0]] if state.exists else [us[0]], us[:-1]])
+        gap = (us - prev) > timeout_ms * 1000
+        state.update((int(us[-1]),))
+        state.setTimeoutTimestamp(int(us[-1] // 1000) + timeout_ms)
+        if gap.any():
+            yield pd.DataFrame({source: [k[0]] * int(gap.sum()), "idle_from": prev[gap], "idle_to": us[gap]})
+
+    staged = lines.select(source, arrival, F.unix_micros(arrival).alias("_us"))
+    res = staged.groupBy(source).applyInPandasWithState(
+        fn, schema, "last_us long", "append", GroupStateTimeout.EventTimeTimeout)
+    return res.select(source, F.timestamp_micros("idle_from").alias("idle_from"),
+                      F.timestamp_micros("idle_to").alias("idle_to"))
