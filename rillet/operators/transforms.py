@@ -119,9 +119,15 @@ def conform(
     for f in schema.fields:
         if not f.nullable:
             ok = ok & F.col(f.name).isNotNull()
-    accepted = staged.filter(ok).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    have = {f.name: f.dataType for f in staged.schema.fields}
+
+    def fit(f):
+        # nullability is enforced by the filter above; only differing types are cast
+        if have[f.name].simpleString() == f.dataType.simpleString():
+            return F.col(f.name)
+        return F.col(f.name).cast(f.dataType).alias(f.name)
+
+    accepted = staged.filter(ok).select(*[fit(f) for f in schema.fields])
     rejected = staged.filter(~ok).select(*keep)
     return accepted, rejected
 

@@ -31,8 +31,10 @@ def _convert(t) -> tuple[DataType, bool]:
         return _convert(rest[0])[0], len(rest) != len(t)
     kind = t["type"]
     if kind == "map":
-        vt, vnull = _convert(t["values"])
-        return MapType(StringType(), vt, vnull), False
+        # map values are kept nullable: rows are checked on their fields, and
+        # a null inside a map passes through unchanged
+        vt, _ = _convert(t["values"])
+        return MapType(StringType(), vt, True), False
     if kind == "array":
         et, enull = _convert(t["items"])
         return ArrayType(et, enull), False

@@ -167,3 +167,88 @@ u AS (SELECT epoch_us(arrival_ts) // 5000000 * 5000000 AS ws, unnest(toks) AS wo
 SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end, word, count(*) AS count
 FROM u GROUP BY ws, word
 """
+
+
+def run_conformed(events: DataFrame, out: str, rejects: str, checkpoint: str,
+                  schema, exprs: dict, partition_by: Sequence[str] = (),
+                  extra: dict | None = None) -> None:
+    """Conform a stream to a required schema; quarantine rejected rows.
+
+    Accepted rows go to Parquet at ``out`` (optionally partitioned, e.g. by an
+    hourly ``bucket`` in ``extra``); rejected rows' ``log_id`` go to
+    ``rejects``.  Both are file sinks, so each is exactly-once on restart.
+    """
+    staged = events.withColumns(extra) if extra else events
+    accepted, rejected = transforms.conform(staged, schema, {**exprs, **{k: F.col(k) for k in (extra or {})}},
+                                            keep=["log_id"])
+    run_to_parquet(accepted, out, f"{checkpoint}/accepted", partition_by)
+    run_to_parquet(rejected, rejects, f"{checkpoint}/rejected")
+
+
+def run_hourly_archive(events: DataFrame, out: str, checkpoint: str, arrival: str = "arrival_ts") -> None:
+    """Archive a stream with its own schema into hourly arrival folders."""
+    staged = events.withColumn("bucket", F.date_format(F.col(arrival), "yyyy-MM-dd--HH"))
+    run_to_parquet(staged, out, checkpoint, ["bucket"])
+
+
+def process_function_outputs(topic: DataFrame) -> DataFrame:
+    """The process-function job's three outputs from one read of the topic.
+
+    Every message yields a ``raw`` row (its decoded line); a message whose
+    first two comma fields parse (id a strict 32-bit integer) yields a
+    ``main`` row with the integer id and upper-cased event, otherwise a
+    ``rejected`` row with its raw line.  Keying by the id text happens before
+    the parse, so ``7`` and ``007`` stay different keys.
+    """
+    from rillet.functions import decode_utf8, field, strict_int, upper_text
+
+    line = decode_utf8("value")
+    parts = java_split(line, ",")
+    key_text = F.when(F.size(parts) >= 2, field(parts, 0))
+    parsed_id = strict_int(key_text)
+    none_i, none_s = F.lit(None).cast("int"), F.lit(None).cast("string")
+    raw = F.struct(F.lit("raw").alias("tag"), line.alias("line"), none_i.alias("id"), none_s.alias("event"))
+    main = F.struct(F.lit("main").alias("tag"), none_s.alias("line"), parsed_id.alias("id"),
+                    upper_text(field(parts, 1)).alias("event"))
+    rej = F.struct(F.lit("rejected").alias("tag"), line.alias("line"), none_i.alias("id"), none_s.alias("event"))
+    second = F.when(parsed_id.isNotNull(), main).otherwise(rej)
+    return topic.select("partition", "offset", F.explode(F.array(raw, second)).alias("o")).select(
+        "partition", "offset", "o.tag", "o.line", "o.id", "o.event")
+
+
+def run_process_function(topic: DataFrame, raw_dir: str, main_dir: str, rejects_dir: str,
+                         checkpoint: str) -> None:
+    """Tee raw lines, parse and key pairs, quarantine failures; idempotent per batch."""
+    run_split_outputs(process_function_outputs(topic), "tag",
+                      {"raw": raw_dir, "main": main_dir, "rejected": rejects_dir}, checkpoint)
+
+
+def run_event_ingest(topic: DataFrame, table_dir: str, rejects_dir: str, checkpoint: str) -> None:
+    """Ingest topic messages into a typed event table, quarantining bad lines.
+
+    Valid lines become (partition, offset, guid, session_id, event_id,
+    event_time); invalid ones keep partition, offset and the raw value.  Each
+    micro-batch is written into its own folder with overwrite, so a replayed
+    batch replaces its earlier output: a restart neither loses nor repeats.
+    """
+    from rillet.functions import decode_utf8
+
+    parsed = transforms.parse_event_lines(topic.select("partition", "offset", "value",
+                                                       decode_utf8("value").alias("line")))
+    in_range = F.col("time_stamp").between(-62135596800000, 253402300799999)
+    out = parsed.select(
+        "partition", "offset", "value", "guid", "session_id", "event_id",
+        F.when(in_range, ms_to_ts("time_stamp")).alias("event_time"),
+        F.when(F.col("is_valid") & in_range, F.lit("valid")).otherwise(F.lit("rejected")).alias("tag"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            sinks.write_batch(batch.filter(F.col("tag") == "valid").select(
+                "partition", "offset", "guid", "session_id", "event_id", "event_time"), table_dir, batch_id)
+            sinks.write_batch(batch.filter(F.col("tag") == "rejected").select(
+                "partition", "offset", "value"), rejects_dir, batch_id)
+        finally:
+            batch.unpersist()
+
+    drain(out.writeStream.foreachBatch(write), checkpoint)
