@@ -9,7 +9,14 @@ from rillet.functions.text import (
     strict_long,
     upper_text,
 )
-from rillet.functions.time import epoch_block, ms_to_ts, tumbling_start_ms, ts_to_micros
+from rillet.functions.time import (
+    epoch_block,
+    ms_to_ts,
+    ts_to_micros,
+    tumbling_start_ms,
+    utc_hour_bucket,
+    utc_hour_start,
+)
 
 __all__ = [
     "decode_utf8",
@@ -23,4 +30,6 @@ __all__ = [
     "ts_to_micros",
     "tumbling_start_ms",
     "upper_text",
+    "utc_hour_bucket",
+    "utc_hour_start",
 ]

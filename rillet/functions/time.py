@@ -33,3 +33,15 @@ def epoch_block(col: Column | str, size: int) -> Column:
     """Integer block number of an integral ordering value: floor(col / size)."""
     c = _c(col)
     return ((c - F.pmod(c, F.lit(size))) / F.lit(size)).cast("bigint")
+
+
+def utc_hour_bucket(col: Column | str) -> Column:
+    """UTC hour of a timestamp as folder text ``yyyy-MM-dd--HH``, in any session zone."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(col).cast("timestamp_ntz"))
+    return F.date_format(wall, "yyyy-MM-dd--HH")
+
+
+def utc_hour_start(col: Column | str) -> Column:
+    """Start of the UTC hour holding a timestamp (epoch-aligned, zone-independent)."""
+    us = F.unix_micros(_c(col))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(3_600_000_000)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, IntegerType
 
+from rillet.functions import utc_hour_bucket
 from rillet.operators import combine, transforms, windows
 from rillet.operators.dedupe import distinct_events
 from rillet.session import run_dir
@@ -102,7 +103,7 @@ def processing_time_window(spark: SparkSession, root: str) -> DataFrame:
 
 def hour_bucket(ts: str = "arrival_ts"):
     """Folder name of a row's UTC hour, e.g. ``2024-03-09--07``."""
-    return F.date_format(F.col(ts), "yyyy-MM-dd--HH")
+    return utc_hour_bucket(ts)
 
 
 def write_time_buckets(df: DataFrame, path: str, ts: str = "arrival_ts") -> None:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions import java_split, ms_to_ts
+from rillet.functions import java_split, ms_to_ts, utc_hour_bucket
 from rillet.operators import transforms
 from rillet.streaming import sinks, stateful
 from rillet.streaming.runner import drain
@@ -187,7 +187,7 @@ def run_conformed(events: DataFrame, out: str, rejects: str, checkpoint: str,
 
 def run_hourly_archive(events: DataFrame, out: str, checkpoint: str, arrival: str = "arrival_ts") -> None:
     """Archive a stream with its own schema into hourly arrival folders."""
-    staged = events.withColumn("bucket", F.date_format(F.col(arrival), "yyyy-MM-dd--HH"))
+    staged = events.withColumn("bucket", utc_hour_bucket(arrival))
     run_to_parquet(staged, out, checkpoint, ["bucket"])
 
 
