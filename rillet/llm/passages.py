@@ -10,7 +10,6 @@ Words are runs of letters and digits in lower case; positions count words from 0
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet._shipping import ship_package
-from rillet.llm.text import alphanumeric_table, binary_rows, lower_table, shingles, slices, span_hashes, word_spans
+from rillet.llm.text import alphanumeric_table, binary_rows, lower_table, shingles, slices, span_hashes, whole_groups, word_spans
 from rillet.session import run_dir, shared_dir
 
 SEED = 8  # words in a seed
@@ -111,20 +110,8 @@ def chain_seeds(anchors: DataFrame) -> DataFrame:
     """Chains of each document with each source: their seeds' places, and the blocks of words around them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in chain.from_iterable([batches, [None]]):  # None: the end
-            table = pa.Table.from_batches([batch]) if batch is not None else None
-            if rest is not None:
-                table = rest if table is None else pa.concat_tables([rest, table])
-            if table is None or not len(table):
-                continue
+        for table, edges in whole_groups(batches, ["id", "source"]):
             ids, sources = (table[name].to_numpy() for name in ("id", "source"))
-            edge = np.flatnonzero((ids[1:] != ids[:-1]) | (sources[1:] != sources[:-1])) + 1
-            edges = np.concatenate([[0], edge, [len(ids)]])
-            if batch is not None:  # the last group may go on in the next batch
-                rest, edges = table.slice(edges[-2]), edges[:-1]
-            else:
-                rest = None
             at, source_at = table["at"].to_numpy(), table["source_at"].to_numpy()
             out = []
             for low, high in zip(edges[:-1], edges[1:]):

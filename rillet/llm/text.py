@@ -7,6 +7,7 @@ numpy, so the cost per word is a few array steps and never a Python call.  Null
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -108,3 +109,26 @@ def binary_rows(values: np.ndarray, first: np.ndarray) -> pa.Array:
     data = np.ascontiguousarray(values)
     offsets = (np.asarray(first, np.int64) * data.itemsize).astype(np.int64)
     return pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups from batches sorted by ``keys`` (numbers), and the rows at which groups start or end.
+
+    Of a task's rows only one batch and the group that it cuts are held at a time.
+    """
+    rest = None
+    for batch in chain(batches, [None]):  # None: the end
+        table = pa.Table.from_batches([batch]) if batch is not None else None
+        if rest is not None:
+            table = rest if table is None else pa.concat_tables([rest, table])
+        if table is None or not len(table):
+            continue
+        new = np.zeros(len(table) - 1, bool)
+        for key in keys:
+            values = table[key].to_numpy()
+            new |= values[1:] != values[:-1]
+        edges = np.concatenate([[0], np.flatnonzero(new) + 1, [len(table)]])
+        if batch is not None:  # the last group may go on in the next batch
+            rest, edges = table.slice(edges[-2]), edges[:-1]
+        if len(edges) > 1:
+            yield table.slice(0, edges[-1]), edges
