@@ -12,12 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet._shipping import ship_package
 from rillet.llm.components import connected
-from rillet.llm.text import GOLDEN, alphanumeric_table, binary_rows, lower_table, mix, shingles, slices, span_hashes, word_spans
+from rillet.llm.text import GOLDEN, alphanumeric_table, binary_rows, lower_table, mix, shingles, slices, span_hashes, whole_groups, word_spans
 from rillet.session import shared_dir
 
 
@@ -103,7 +103,7 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
 
 
 def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets have at least this Jaccard similarity."""
+    """The pairs ``id``, ``pivot`` whose sets have at least this Jaccard similarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,54 +120,111 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"_{name}"))
-    kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "_a", "_b").mapInArrow(run, f"a {kind}, b {kind}")
+    kind = pairs.schema["id"].dataType.simpleString()
+    both = pairs.join(side("id"), "id").join(side("pivot"), "pivot")
+    return both.select("id", "pivot", "_id", "_pivot").mapInArrow(run, f"id {kind}, pivot {kind}")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, words: int = 5, bands: int = 20, rows: int = 5) -> DataFrame:
+def spanning_links(values: np.ndarray, first: np.ndarray, label: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links from the sets after the first ``len(label)`` ones to those, by Jaccard similarity.
+
+    ``values`` holds the elements of all sets, set i those from ``first[i]`` to ``first[i + 1]``.  Sets of equal
+    ``label`` are known to be connected, and a set is linked to one of each label only, which connects these too.
+    """
+    sizes, others = np.diff(first), len(label)
+    there = values[: first[others]]
+    order = np.argsort(there, kind="stable")
+    ranked, whose, links = there[order], np.repeat(np.arange(others), sizes[:others])[order], []
+    for i in range(others, len(sizes)):
+        mine = values[first[i] : first[i + 1]]
+        low = np.searchsorted(ranked, mine)
+        count = np.searchsorted(ranked, mine, "right") - low
+        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        shared = np.bincount(whose[at], minlength=others)
+        near = np.flatnonzero(shared >= threshold * (sizes[:others] + sizes[i] - shared))
+        if len(near):
+            labels, one = np.unique(label[near], return_index=True)
+            links += [(i, j) for j in near[one].tolist()]
+            if len(labels) > 1:
+                label[np.isin(label, labels)] = labels[0]
+    return links
+
+
+def within_buckets(members: DataFrame, sets: DataFrame, threshold: float, block: int = 1024) -> DataFrame:
+    """Links of the texts that aren't ``matched`` to any text of their ``bucket``.
+
+    Each pair of blocks of a bucket's texts meets in one place.  Pairs are never rows: a task compares the sets
+    themselves and returns only links that connect something new.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, edges in whole_groups(batches, ["bucket", "low", "high"]):
+            ids, found = table["id"].combine_chunks(), []
+            asking, matched = (table[name].to_numpy() for name in ("asking", "matched"))
+            for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                others = end - start - int(asking[start:end].sum())
+                if 0 < others < end - start:
+                    own = [np.frombuffer(value.as_buffer(), np.uint32) for value in table["shingles"][start:end]]
+                    label = np.where(matched[start : start + others], 0, np.arange(1, others + 1))
+                    found += [(start + i, start + j) for i, j in spanning_links(np.concatenate(own), np.cumsum([0, *map(len, own)]), label, threshold)]
+            if found:
+                a, b = zip(*found)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["id", "pivot"])
+
+    blocks = lambda n: F.floor(n / block).cast("int") + 1
+    counts = members.groupBy("bucket").agg(F.count_if(~F.col("matched")).alias("n"), blocks(F.count("*")).alias("highs")).where("n > 0")
+    open_ = members.join(counts.select("bucket", blocks(F.col("n")).alias("lows"), "highs"), "bucket")
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    place = lambda low, high, asking: F.struct(low.alias("low"), high.alias("high"), F.lit(asking).alias("asking"))
+    places = F.transform(every("lows"), lambda low: place(low, own("highs"), False))
+    places = F.when(F.col("matched"), places).otherwise(F.concat(places, F.transform(every("highs"), lambda high: place(own("lows"), high, True))))
+    dealt = open_.select("bucket", "id", "matched", F.inline(places)).join(sets, "id")
+    kind = sets.schema["id"].dataType.simpleString()
+    return dealt.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "asking", "id").mapInArrow(run, f"id {kind}, pivot {kind}")
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, words: int = 5, bands: int = 14, rows: int = 4) -> DataFrame:
     """``key``, ``class_id`` (the smallest key of its class) and ``copies`` (documents in the class), a row for each key.
 
     Texts are linked if their sets of ``words``-word shingles have a Jaccard similarity of ``threshold`` or more, and
     classes are the connected components.  Equal texts, empty and null ones among them, are always of one class.  Rows
     with a null key are left out, and rows that share a key are one document.
 
-    Texts that agree in a band meet in a bucket.  Texts there aren't compared in all pairs but with pivots, those
-    that share most buckets with others, as the source of many copies does.  What no pivot resembles meets twice as
-    many pivots in the next round, until each text of a bucket has a match or has been compared with all that are left.
+    Texts that agree in a band meet in a bucket: at a similarity of 0.8, 14 bands of 4 ranks miss 6 pairs in 10,000.
+    A bucket's texts are compared with its pivot, the one that shares most buckets with others, as the
+    source of many copies does.  Those that don't resemble it are then compared with all
+    others of the bucket.
     """
     ship_package()
     shared_dir(docs.sparkSession)
     signed = sign(docs, key, text, words, bands, rows).checkpoint()
-    texts = signed.groupBy("copy").agg(F.min(F.struct("id", "bands")).alias("first")).select("copy", "first.id", "first.bands")
-    members = texts.select("id", F.explode("bands").alias("bucket"))
+    texts = signed.groupBy("copy").agg(F.min(F.struct("id", "bands")).alias("first"))
+    members = texts.select("first.id", F.explode("first.bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = members.join(crowded, "bucket").checkpoint()
-    near = members.groupBy("id").agg(F.sum("n").alias("met"))
+    near = members.groupBy("id").agg(F.sum("n").alias("met")).checkpoint()
     left = members.select("bucket", "id").join(near, "id")
     sets = shingle_sets(docs.join(near.select(F.col("id").alias(key)), key, "left_semi").dropDuplicates([key]), key, text, words).checkpoint()
 
-    links, pivots = None, 1
-    while not left.isEmpty():
-        order = Window.partitionBy("bucket").orderBy(F.desc("met"), "id")
-        chosen = left.withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= pivots).select("bucket", F.col("id").alias("pivot"))
-        meet = left.select("bucket", "id").join(chosen, "bucket").where("id <> pivot")
-        pairs = meet.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        found = similar(pairs, sets, threshold).checkpoint()
-        links = found if links is None else links.unionAll(found)
-        linked = found.select(F.col("a").alias("id"), F.col("b").alias("pivot")).unionAll(found.select(F.col("b").alias("id"), F.col("a").alias("pivot")))
-        matched = meet.join(linked, ["id", "pivot"], "left_semi").select("bucket", "id")
-        gone = matched.unionAll(chosen.select("bucket", F.col("pivot").alias("id"))).distinct()
-        left = left.join(gone, ["bucket", "id"], "left_anti")
-        several = left.groupBy("bucket").count().where("count > 1").select("bucket")
-        left = left.join(several, "bucket", "left_semi").checkpoint()
-        pivots *= 2
-
-    classes = texts.select("copy", "id")
-    if links is not None:
-        classes = classes.join(connected(links), "id", "left").select("copy", F.coalesce("root", "id").alias("class_id"))
-    else:
-        classes = classes.select("copy", F.col("id").alias("class_id"))
-    classes = signed.groupBy("copy").agg(F.count("*").alias("_n")).join(classes, "copy")
-    sizes = classes.groupBy("class_id").agg(F.sum("_n").alias("copies"))
-    placed = signed.select("id", "copy").join(classes.select("copy", "class_id"), "copy").join(sizes, "class_id")
-    return placed.select(F.col("id").alias(key), "class_id", "copies").dropDuplicates([key])
+    pivot = left.groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("best")).select("bucket", F.col("best.id").alias("pivot"), F.col("best.met").alias("met"))
+    meet = left.select("bucket", "id").join(pivot, "bucket").where("id <> pivot").checkpoint()
+    pairs = meet.groupBy("id", "pivot").agg(F.first("met").alias("met"))
+    # Most texts resemble their foremost pivot, and pairs that it already connects need no look.
+    foremost = pairs.groupBy("id").agg(F.max(F.struct("met", "pivot")).alias("best")).select("id", "best.pivot")
+    star = similar(foremost, sets, threshold).checkpoint()
+    through = lambda name: star.select(F.col("id").alias(name), F.col("pivot").alias(f"_{name}"))
+    looked = pairs.select("id", "pivot").join(through("id"), "id", "left").join(through("pivot"), "pivot", "left")
+    looked = looked.select("id", "pivot", (F.coalesce("_id", "id") == F.coalesce("_pivot", "pivot")).alias("connected")).checkpoint()
+    found = similar(looked.where("not connected").select("id", "pivot"), sets, threshold).checkpoint()
+    matched = looked.where("connected").select("id", "pivot").unionAll(found)
+    known = meet.join(matched.withColumn("matched", F.lit(True)), ["id", "pivot"], "left").select("bucket", "id", F.coalesce("matched", F.lit(False)).alias("matched"))
+    known = known.unionAll(pivot.select("bucket", F.col("pivot").alias("id"), F.lit(True))).checkpoint()
+    links = star.unionAll(found).unionAll(within_buckets(known, sets, threshold))
+
+    copies = signed.groupBy("copy").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    roots = connected(links.select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+    copies = copies.join(roots, "id", "left").select("copy", "n", F.coalesce("root", "id").alias("class_id")).checkpoint()
+    sizes = copies.groupBy("class_id").agg(F.sum("n").alias("copies"))
+    classes = copies.select("copy", "class_id").join(sizes, "class_id")
+    return signed.select(F.col("id").alias(key), "copy").join(classes, "copy").select(key, "class_id", "copies").dropDuplicates([key])
