@@ -68,7 +68,7 @@ def strict_int(col: Column | str) -> Column:
 def upper_text(col: Column | str) -> Column:
     """Unicode default full upper-case mapping, independent of locale (ß -> SS)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.upper(c)
+    return F.collate(F.upper(F.collate(c, "UNICODE")), "UTF8_BINARY")
 
 
 def null_text(col: Column | str) -> Column:

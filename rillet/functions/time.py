@@ -37,7 +37,8 @@ def epoch_block(col: Column | str, size: int) -> Column:
 
 def utc_hour_bucket(col: Column | str) -> Column:
     """UTC hour of a timestamp as folder text ``yyyy-MM-dd--HH``, in any session zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(col).cast("timestamp_ntz"))
+    since = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(_c(col)).cast("decimal(18,6)"))
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
     return F.date_format(wall, "yyyy-MM-dd--HH")
 
 

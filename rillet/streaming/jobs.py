@@ -100,15 +100,15 @@ def cogroup_stream(events: DataFrame, payments: DataFrame, size: str = "5 second
                    delay: str = "2 seconds") -> DataFrame:
     """Event and payment ids per user and event-time window, on streams.
 
-    One tagged union, one watermark (2 s disorder bound) and one windowed
-    aggregate in append mode: each (user, window) is emitted once when it
-    closes; rows behind the watermark are dropped.
+    Each input has its own watermark (2 s disorder bound), and the slower one
+    closes windows.  One windowed aggregate in append mode emits each
+    (user, window) once, when it closes; rows behind the watermark are dropped.
     """
     e = events.select("guid", ms_to_ts("time_stamp").alias("et"), F.col("log_id").alias("_l"),
                       F.lit(None).cast("bigint").alias("_p"))
     p = payments.select("guid", ms_to_ts("time_stamp").alias("et"), F.lit(None).cast("bigint").alias("_l"),
                         F.col("pay_id").alias("_p"))
-    g = e.unionByName(p).withWatermark("et", delay).groupBy("guid", F.window("et", size).alias("w")).agg(
+    g = e.withWatermark("et", delay).unionByName(p.withWatermark("et", delay)).groupBy("guid", F.window("et", size).alias("w")).agg(
         F.sort_array(F.collect_list("_l")).alias("log_ids"), F.sort_array(F.collect_list("_p")).alias("pay_ids"))
     return g.select("guid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "log_ids", "pay_ids")
@@ -227,7 +227,8 @@ def run_event_ingest(topic: DataFrame, table_dir: str, rejects_dir: str, checkpo
     """Ingest topic messages into a typed event table, quarantining bad lines.
 
     Valid lines become (partition, offset, guid, session_id, event_id,
-    event_time); invalid ones keep partition, offset and the raw value.  Each
+    event_time), with a null event_time where it lies outside the years 1 to
+    9999, which a timestamp can't hold; invalid ones keep partition, offset and the raw value.  Each
     micro-batch is written into its own folder with overwrite, so a replayed
     batch replaces its earlier output: a restart neither loses nor repeats.
     """
@@ -239,7 +240,7 @@ def run_event_ingest(topic: DataFrame, table_dir: str, rejects_dir: str, checkpo
     out = parsed.select(
         "partition", "offset", "value", "guid", "session_id", "event_id",
         F.when(in_range, ms_to_ts("time_stamp")).alias("event_time"),
-        F.when(F.col("is_valid") & in_range, F.lit("valid")).otherwise(F.lit("rejected")).alias("tag"))
+        F.when(F.col("is_valid"), F.lit("valid")).otherwise(F.lit("rejected")).alias("tag"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -143,6 +143,7 @@ def as_of_enrich_stream(connected: DataFrame) -> DataFrame:
         if pdf.empty:
             return
         pdf["_side"] = (pdf["side"] == "event").astype("int8")
+        pdf["update_id"] = [0 if u is None else int(u) for u in pdf["update_id"]]
         pdf = pdf.sort_values(["_us", "_side", "update_id"], kind="stable")
         has, uid, age, city = state.get if state.exists else (False, None, None, None)
         rows = []
@@ -159,12 +160,14 @@ def as_of_enrich_stream(connected: DataFrame) -> DataFrame:
             out = pd.DataFrame(rows, columns=["log_id", "update_id", "age", "city"])
             yield pd.DataFrame({
                 "log_id": out["log_id"].astype("int64"), "guid": [k[0]] * len(out),
-                "update_id": pd.array(out["update_id"], dtype="Int64"),
+                "update_id": pd.array([row[1] for row in rows], dtype="Int64"),
                 "age": pd.array(out["age"], dtype="Int32"), "city": out["city"].astype(object),
             })
 
     staged = connected.select("side", "guid", F.unix_micros("arrival_ts").alias("_us"),
-                              "log_id", "update_id", "age", "city")
+                              # as text: pandas turns nullable integers to floats, which lose digits beyond 2^53
+                              F.col("log_id").cast("string").alias("log_id"),
+                              F.col("update_id").cast("string").alias("update_id"), "age", "city")
     return staged.groupBy("guid").applyInPandasWithState(
         fn, schema, "has boolean, update_id long, age int, city string", "append",
         GroupStateTimeout.NoTimeout)
