@@ -126,7 +126,7 @@ def train(texts: pa.Array, toxic: np.ndarray, words: int = 8, width: int = 8, ro
         hard = hard[np.argsort(-scores[hard])[: len(toxic)]]
         chosen = np.union1d(worst, hard)
 
-    weights = weights - weights[np.unique(np.concatenate([b[b >= 0] for b, _ in passages]))].mean()
+    weights = weights - scores.mean()  # so that a text without words counts as an average passage
     peak = np.full(len(toxic), -np.inf)
     np.maximum.at(peak, owner, np.concatenate([passage_scores(weights, *p) for p in passages]))
     known = np.isfinite(peak)
@@ -143,7 +143,7 @@ def calibrate(x: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(found[0] / spread), float(found[1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 1500, longest: int = 20_000, words: int = 8) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 1200, longest: int = 20_000, words: int = 8) -> Model:
     """Train on labelled texts that meet ``learn``: at most ``sample`` of each label, of at most ``longest`` bytes.
 
     These bounds hold for training alone.  Texts with a null key or label are left out.
