@@ -8,7 +8,9 @@ lengths, kept as bits of an integer, finds the combination that fills it best.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rillet._shipping import ship_package
+from rillet.llm.text import lower_table
 from rillet.session import shared_dir
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 CAPACITY = 2048
 
 
@@ -112,36 +118,61 @@ def pack(pieces: DataFrame, length: str = "length", order: tuple[str, ...] = ("d
     return ranked.select(*pieces.columns, F.col(length).cast("long").alias("_size"), (F.col("_rank") + F.col("_before")).alias("_place")).mapInArrow(deal, schema)
 
 
+def encode_words(tokenizer: Tokenizer, words: list[bytes], run: int = 64) -> Iterator[tuple[bytes, bytes]]:
+    """Each word and its ids.  Runs of words are encoded together, with a control character between them as a mark."""
+    mark = tokenizer.encode("\x01", add_special_tokens=False).ids
+    plain = [word for word in words if b"\x01" not in word] if len(mark) == 1 else []
+    runs = [plain[i : i + run] for i in range(0, len(plain), run)]
+    for some, found in zip(runs, tokenizer.encode_batch_fast([b" \x01 ".join(some).decode() for some in runs], add_special_tokens=False)):
+        ids = np.array(found.ids, np.uint32)
+        data, ends = ids.tobytes(), [*(np.flatnonzero(ids == mark[0]) * 4).tolist(), len(ids) * 4]
+        start = 0
+        for word, end in zip(some, ends):
+            yield word, data[start:end]
+            start = end + 4
+    if len(plain) < len(words):
+        for word in set(words).difference(plain):
+            yield word, np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+
+
 def tokenize(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", end: int = 0, capacity: int = CAPACITY) -> DataFrame:
     """Cut each whole text into pieces of at most ``capacity`` token ids; its ids end with the id ``end``.
 
-    ``tokenizer`` is the JSON of a word-based tokenizer of the tokenizers library.  Gives ``key``, ``piece`` (from 0),
+    ``tokenizer`` is the JSON of a word-based tokenizer of the tokenizers library that folds case.  Gives ``key``, ``piece`` (from 0),
     ``start`` (ids before it), ``length`` and ``ids`` (little-endian unsigned 32-bit integers).  A null text is an
     empty one, with the id ``end`` alone; a null key stays null.
     """
     ship_package()
-    # One vocabulary.  A Python worker keeps a broadcast value, and with it the ids of the words it has met.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    # One vocabulary.  A Python worker keeps a broadcast value, and with it its tokenizer and the ids of words it has met.
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}, []))
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        model, known = shared.value
-        words_of = Tokenizer.from_str(model)
-        words_of.encode_special_tokens = True  # their strings in a text are ordinary text
-        last = np.uint32(end).tobytes()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        model, known, ready = shared.value
+        if not ready:
+            ready.append(Tokenizer.from_str(model))
+            ready[0].encode_special_tokens = True  # their strings in a text are ordinary text
+        words_of = ready[0]
+        last, lower = np.uint32(end).tobytes(), lower_table().tobytes()
+        marks = {mark[0]: ids for mark, ids in encode_words(words_of, [b".", b",", b";", b":", b"!", b"?"])}
         for batch in batches:
             for low in range(0, len(batch), 256):
                 keys, texts = batch.slice(low, 256).columns
-                cut = [(text or "").split() for text in texts.to_pylist()]  # no token spans white space
-                new = set().union(*cut).difference(known)
-                if len(known) + len(new) > 1_000_000:
+                # The tokenizer folds case, and no token spans white space.
+                cut = [(text or b"").translate(lower).split() for text in texts.cast(pa.binary()).to_pylist()]
+                words = set().union(*cut)
+                new = words.difference(known)
+                if len(known) + len(new) > 400_000:  # most words are rare: keep those in use
+                    kept = {word: known[word] for word in words.intersection(known)}
                     known.clear()
-                    new = set().union(*cut)
-                new = list(new)
-                for word, found in zip(new, words_of.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, np.uint32).tobytes()
+                    known.update(kept)
+                # A mark after a letter is a token of its own, so "word." needs no more than "word".
+                bare = {word: word[:-1] for word in new if len(word) > 1 and word[-1] in marks and 97 <= word[-2] <= 122}
+                known.update(encode_words(words_of, list((new - bare.keys()).union(bare.values()).difference(known))))
+                known.update((word, known[rest] + marks[word[-1]]) for word, rest in bare.items())
                 rows = []
                 for i, words in enumerate(cut):
                     ids = b"".join(map(known.__getitem__, words)) + last
