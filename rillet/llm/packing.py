@@ -165,7 +165,7 @@ def tokenize(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "
                 cut = [(text or b"").translate(lower).split() for text in texts.cast(pa.binary()).to_pylist()]
                 words = set().union(*cut)
                 new = words.difference(known)
-                if len(known) + len(new) > 400_000:  # most words are rare: keep those in use
+                if len(known) + len(new) > 800_000:  # most words are rare: keep those in use
                     kept = {word: known[word] for word in words.intersection(known)}
                     known.clear()
                     known.update(kept)
