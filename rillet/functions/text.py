@@ -37,14 +37,25 @@ def field(tokens: Column, i: int) -> Column:
     return F.get(tokens, i)
 
 
+# Valid UTF-8 sequences (Unicode standard, table 3-7), then one byte that starts none.
+_STRAY_BYTE = (
+    r"\G((?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+    r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2})*+)"
+    r"[\x80-\xFF]"
+)
+
+
 def decode_utf8(col: Column | str) -> Column:
-    """Decode bytes as UTF-8; each invalid byte sequence becomes U+FFFD.
+    """Decode bytes as UTF-8; each byte outside a valid sequence becomes U+FFFD.
 
-    ``decode(..., 'UTF-8')`` raises on malformed input under Spark 4 defaults,
-    so the bytes are reinterpreted as a string and repaired instead.
+    Only malformed values are repaired: read as ISO-8859-1 their bytes are
+    characters, so a pattern can step over valid sequences and replace the
+    single bytes between them.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.make_valid_utf8(c.cast("string"))
+    text = c.cast("string")
+    stray = F.regexp_replace(F.decode(c.cast("binary"), "ISO-8859-1"), _STRAY_BYTE, "$1\u00ef\u00bf\u00bd")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(stray, "ISO-8859-1").cast("string"))
 
 
 _DECIMAL = r"^-?[0-9]+\z"

@@ -88,9 +88,9 @@ def parse_records(topic: DataFrame) -> DataFrame:
     )
 
 
-def split_valid(parsed: DataFrame, flag: str = "is_valid") -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) views of a parsed table, by its validity flag."""
-    return parsed.filter(F.col(flag)), parsed.filter(~F.col(flag))
+def rejected_lines(topic: DataFrame) -> DataFrame:
+    """The messages that :func:`parse_records` marks invalid, with their whole line."""
+    return parse_event_lines(decoded_messages(topic)).filter(~F.col("is_valid")).select("partition", "offset", "line")
 
 
 def event_time_from_field(topic: DataFrame, index: int = 3) -> DataFrame:

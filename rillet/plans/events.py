@@ -41,6 +41,12 @@ def conform_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return transforms.conform(events, DATA_RECORD, data_record_exprs(), keep=["log_id"])
 
 
+def store_rejects(accepted: DataFrame, rejected: DataFrame, path: str) -> DataFrame:
+    """Write ``rejected`` to Parquet at ``path`` and return ``accepted``."""
+    rejected.write.parquet(path)
+    return accepted
+
+
 def map_rows(spark: SparkSession, root: str) -> DataFrame:
     """Upper-case every event name, one row out per row in."""
     ev = read_table(spark, root, "event_log")
@@ -73,9 +79,8 @@ def connect_streams(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Events conformed to the data-record schema (rejects dropped here)."""
-    accepted, _ = conform_events(read_table(spark, root, "event_log"))
-    return accepted
+    """Events conformed to the data-record schema; the others' ids go to a table of their own."""
+    return store_rejects(*conform_events(read_table(spark, root, "event_log")), run_dir(spark, "rejected-events"))
 
 
 def encode_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -85,9 +85,4 @@ WITH g AS (
 SELECT * FROM g WHERE idle_from IS NOT NULL AND epoch_us(idle_to) - epoch_us(idle_from) > 3000000
 """
 
-LINE_MEASURES_SQL = """
-SELECT line_id, CAST(length(value) AS INTEGER) AS n_chars, CAST(octet_length(encode(value)) AS INTEGER) AS n_bytes
-FROM text_lines
-"""
-
 LINE_VALUES_SQL = "SELECT value FROM text_lines"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rillet.functions import decode_utf8
 from rillet.operators import transforms
 from rillet.operators.dedupe import collapse_retries
+from rillet.session import run_dir
 from rillet.sources import read_table
 
 
@@ -17,8 +18,10 @@ def source_kafka(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_records(spark: SparkSession, root: str) -> DataFrame:
-    """Typed event columns and a validity flag for every message."""
-    return transforms.parse_records(read_table(spark, root, "topic_records"))
+    """Typed event columns and a validity flag for every message; rejected lines also go to a table of their own."""
+    topic = read_table(spark, root, "topic_records")
+    transforms.rejected_lines(topic).write.parquet(run_dir(spark, "rejected-lines"))
+    return transforms.parse_records(topic)
 
 
 def keyed_process(spark: SparkSession, root: str) -> DataFrame:

@@ -40,14 +40,33 @@ class OffsetRange(InputPartition):
 
 
 def _ends(path: str) -> dict[tuple[str, int], int]:
-    """One past the largest offset of every (topic, partition), from file statistics."""
-    import pyarrow.compute as pc
+    """One past the largest offset of every (topic, partition).
+
+    Row groups that hold one partition are answered by their file's footer;
+    only of the others are the positions read, a batch at a time.
+    """
+    import pyarrow as pa
     import pyarrow.dataset as ds
 
-    t = ds.dataset(path, format="parquet").to_table(columns=["topic", "partition", "offset"])
-    g = t.group_by(["topic", "partition"]).aggregate([("offset", "max")])
-    return {(tp, int(p)): int(m) + 1 for tp, p, m in zip(
-        g.column("topic").to_pylist(), g.column("partition").to_pylist(), g.column("offset_max").to_pylist())}
+    ends: dict[tuple[str, int], int] = {}
+
+    def add(topic, partition, offset):
+        ends[topic, int(partition)] = max(ends.get((topic, int(partition)), 0), int(offset) + 1)
+
+    for file in ds.dataset(path, format="parquet").get_fragments():
+        mixed = []
+        for group in file.row_groups:
+            bounds = [(group.statistics or {}).get(name) for name in ("topic", "partition", "offset")]
+            if all(bounds) and all(b["min"] == b["max"] for b in bounds[:2]):
+                add(*(b["max"] for b in bounds))
+            else:
+                mixed.append(group.id)
+        if mixed:
+            for batch in file.subset(row_group_ids=mixed).to_batches(columns=["topic", "partition", "offset"]):
+                last = pa.table(batch).group_by(["topic", "partition"]).aggregate([("offset", "max")])
+                for row in last.to_pylist():
+                    add(row["topic"], row["partition"], row["offset_max"])
+    return ends
 
 
 def _ranges(starts: dict, ends: dict, size: int) -> list[OffsetRange]:
@@ -66,9 +85,7 @@ def _read_range(path: str, r: OffsetRange):
          & (ds.field("offset") >= r.start) & (ds.field("offset") < r.end))
     t = ds.dataset(path, format="parquet").to_table(
         columns=["topic", "partition", "offset", "key", "value"], filter=f)
-    t = t.sort_by("offset")
-    for row in t.to_pylist():
-        yield (row["topic"], row["partition"], row["offset"], row["key"], row["value"])
+    yield from t.sort_by("offset").to_batches()
 
 
 def _encode(pos: dict) -> dict:

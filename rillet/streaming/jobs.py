@@ -1,8 +1,9 @@
 """Streaming jobs: an input stream in, a restartable sink out.
 
 Each ``run_*`` function takes a streaming DataFrame, an output folder and a
-checkpoint folder, drains what the source holds (see
-:mod:`rillet.streaming.runner`) and returns.  Calling it again with the same
+checkpoint folder.  With ``every`` (say "5 seconds") it runs live, with a
+micro-batch at each interval, and returns the running query; without it drains
+what the source holds and returns.  Calling it again with the same
 checkpoint after more input has landed continues where the last run stopped:
 nothing is lost and nothing is written twice.
 """
@@ -13,13 +14,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions import java_split, ms_to_ts, utc_hour_bucket
 from rillet.operators import transforms
 from rillet.streaming import sinks, stateful
-from rillet.streaming.runner import drain
-
-FILE_COMMIT_INTERVAL = "5 seconds"
+from rillet.streaming.runner import run, run_log
 
 
 def window_word_counts(lines: DataFrame, size: str = "5 seconds", delay: str = "0 seconds") -> DataFrame:
@@ -37,22 +37,22 @@ def window_word_counts(lines: DataFrame, size: str = "5 seconds", delay: str = "
                           "word", "count")
 
 
-def run_window_word_count(lines: DataFrame, out: str, checkpoint: str) -> None:
+def run_window_word_count(lines: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Flagship job: windowed word counts appended to Parquet as windows close."""
     w = window_word_counts(lines).writeStream.outputMode("append").format("parquet").option("path", out)
-    drain(w, checkpoint, None)
+    return run(w, checkpoint, every)
 
 
 def run_to_parquet(df: DataFrame, out: str, checkpoint: str, partition_by: Sequence[str] = (),
-                   commit_every: str | None = None) -> None:
+                   every: str | None = None) -> StreamingQuery:
     """Append a stream to Parquet; files become visible when a batch commits."""
     w = df.writeStream.outputMode("append").format("parquet").option("path", out)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    drain(w, checkpoint)
+    return run(w, checkpoint, every)
 
 
-def run_rolling(tallies: DataFrame, kind: str, out: str, checkpoint: str) -> None:
+def run_rolling(tallies: DataFrame, kind: str, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Running sum, minimum or minimum-by per word, one output row per input row."""
     if kind == "sum":
         res = stateful.running_sum_stream(tallies, "word", "tally_id", "count")
@@ -62,22 +62,22 @@ def run_rolling(tallies: DataFrame, kind: str, out: str, checkpoint: str) -> Non
         res = stateful.running_min_by_stream(tallies, "word", "tally_id", "count")
     else:
         raise ValueError(kind)
-    run_to_parquet(res, out, checkpoint)
+    return run_to_parquet(res, out, checkpoint, every=every)
 
 
-def run_routed(tallies: DataFrame, even_dir: str, main_dir: str, checkpoint: str) -> None:
+def run_routed(tallies: DataFrame, even_dir: str, main_dir: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Route tally rows to an even and a main destination from one read per batch."""
     tagged = transforms.tag_even(tallies.select("tally_id", "word", "count"), "count")
-    drain(tagged.writeStream.foreachBatch(sinks.routed_writer({"even": even_dir, "main": main_dir})), checkpoint)
+    return run(tagged.writeStream.foreachBatch(sinks.routed_writer({"even": even_dir, "main": main_dir})), checkpoint, every)
 
 
-def run_as_of_enrich(connected: DataFrame, out: str, checkpoint: str) -> None:
+def run_as_of_enrich(connected: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """As-of enrichment of events from the interleaved profile stream."""
     flat = connected.select(
         "side", "guid", "arrival_ts", F.col("event.log_id").alias("log_id"),
         F.col("profile.update_id").alias("update_id"), F.col("profile.age").alias("age"),
         F.col("profile.city").alias("city"))
-    run_to_parquet(stateful.as_of_enrich_stream(flat), out, checkpoint)
+    return run_to_parquet(stateful.as_of_enrich_stream(flat), out, checkpoint, every=every)
 
 
 def window_join_stream(events: DataFrame, payments: DataFrame, size: str = "20 seconds",
@@ -137,23 +137,17 @@ def merged_window_counts_stream(inputs: Sequence[DataFrame], size: str = "5 seco
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
 
 
-def run_rolling_text(lines: DataFrame, out: str, checkpoint: str, roll_interval: str = "30 seconds",
-                     max_records_per_file: int = 1_000_000) -> None:
+def run_rolling_text(lines: DataFrame, out: str, checkpoint: str, max_records_per_file: int = 1_000_000, every: str | None = None) -> StreamingQuery:
     """Append lines to UTF-8 text files, rolling by time and size.
 
-    Each micro-batch (one per ``roll_interval`` when run live) starts new
+    Each micro-batch (one ``every`` interval when run live) starts new
     files, and ``max_records_per_file`` caps a file's size in rows (Spark has
     no byte cap; choose it from the average line length, e.g. about 100 MiB).
     Only files listed in the sink's commit log are visible to readers.
     """
     w = (lines.select("value").writeStream.format("text").option("path", out)
          .option("maxRecordsPerFile", max_records_per_file))
-    drain(w, checkpoint)
-
-
-def run_split_outputs(df: DataFrame, tag: str, destinations: dict, checkpoint: str) -> None:
-    """Write each tag's rows of every micro-batch to its own folder, idempotently."""
-    drain(df.writeStream.foreachBatch(sinks.routed_writer(destinations, tag)), checkpoint)
+    return run(w, checkpoint, every)
 
 
 # Reference SQL (DuckDB dialect) for the streaming jobs' final results, which
@@ -171,24 +165,33 @@ FROM u GROUP BY ws, word
 
 def run_conformed(events: DataFrame, out: str, rejects: str, checkpoint: str,
                   schema, exprs: dict, partition_by: Sequence[str] = (),
-                  extra: dict | None = None) -> None:
+                  extra: dict | None = None, every: str | None = None) -> StreamingQuery:
     """Conform a stream to a required schema; quarantine rejected rows.
 
     Accepted rows go to Parquet at ``out`` (optionally partitioned, e.g. by an
     hourly ``bucket`` in ``extra``); rejected rows' ``log_id`` go to
-    ``rejects``.  Both are file sinks, so each is exactly-once on restart.
+    ``rejects``.  Both come from one read of the source, and each micro-batch
+    has its own folder, which a repeated one replaces.
     """
     staged = events.withColumns(extra) if extra else events
-    accepted, rejected = transforms.conform(staged, schema, {**exprs, **{k: F.col(k) for k in (extra or {})}},
-                                            keep=["log_id"])
-    run_to_parquet(accepted, out, f"{checkpoint}/accepted", partition_by)
-    run_to_parquet(rejected, rejects, f"{checkpoint}/rejected")
+    fields = {**exprs, **{k: F.col(k) for k in (extra or {})}}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            accepted, rejected = transforms.conform(batch, schema, fields, keep=["log_id"])
+            sinks.write_batch(accepted, out, batch_id, partition_by=partition_by)
+            sinks.write_batch(rejected, rejects, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run(staged.writeStream.foreachBatch(write), checkpoint, every)
 
 
-def run_hourly_archive(events: DataFrame, out: str, checkpoint: str, arrival: str = "arrival_ts") -> None:
+def run_hourly_archive(events: DataFrame, out: str, checkpoint: str, arrival: str = "arrival_ts", every: str | None = None) -> StreamingQuery:
     """Archive a stream with its own schema into hourly arrival folders."""
     staged = events.withColumn("bucket", utc_hour_bucket(arrival))
-    run_to_parquet(staged, out, checkpoint, ["bucket"])
+    return run_to_parquet(staged, out, checkpoint, ["bucket"], every)
 
 
 def process_function_outputs(topic: DataFrame) -> DataFrame:
@@ -217,13 +220,13 @@ def process_function_outputs(topic: DataFrame) -> DataFrame:
 
 
 def run_process_function(topic: DataFrame, raw_dir: str, main_dir: str, rejects_dir: str,
-                         checkpoint: str) -> None:
+                         checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Tee raw lines, parse and key pairs, quarantine failures; idempotent per batch."""
-    run_split_outputs(process_function_outputs(topic), "tag",
-                      {"raw": raw_dir, "main": main_dir, "rejected": rejects_dir}, checkpoint)
+    writer = sinks.routed_writer({"raw": raw_dir, "main": main_dir, "rejected": rejects_dir})
+    return run_log(process_function_outputs(topic).writeStream.foreachBatch(writer), checkpoint, every)
 
 
-def run_event_ingest(topic: DataFrame, table_dir: str, rejects_dir: str, checkpoint: str) -> None:
+def run_event_ingest(topic: DataFrame, table_dir: str, rejects_dir: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Ingest topic messages into a typed event table, quarantining bad lines.
 
     Valid lines become (partition, offset, guid, session_id, event_id,
@@ -252,4 +255,4 @@ def run_event_ingest(topic: DataFrame, table_dir: str, rejects_dir: str, checkpo
         finally:
             batch.unpersist()
 
-    drain(out.writeStream.foreachBatch(write), checkpoint)
+    return run_log(out.writeStream.foreachBatch(write), checkpoint, every)

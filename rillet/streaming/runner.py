@@ -1,6 +1,6 @@
-"""Start a streaming query, drain what is available, and wait for it.
+"""Start a streaming query: live at an interval, or until its input is drained.
 
-Jobs here use ``trigger(availableNow=True)``: the query reads everything the
+Without an interval jobs use ``trigger(availableNow=True)``: the query reads everything the
 source holds at start (respecting per-trigger caps, so in several
 micro-batches) and stops.  Running the same job again on the same checkpoint
 resumes after the last committed micro-batch, which is how backfills and
@@ -16,33 +16,49 @@ from pyspark.sql.types import StructType
 
 def read_file_stream(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A folder of files as a stream, oldest files first, capped per micro-batch."""
+    """A folder of files as a stream, oldest files first; a cap bounds each micro-batch."""
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
 
 
-def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of newline-delimited UTF-8 text files as a stream of lines.
 
     Lines keep their spaces, tabs and empty lines; files are taken oldest
-    first, at most ``max_files_per_trigger`` per micro-batch, and the
-    checkpoint records which files were consumed.
+    first, at most ``max_files_per_trigger`` per micro-batch if that is given,
+    and the checkpoint records which files were consumed.
     """
-    return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(path)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path)
 
 
-def drain(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
+def drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Run ``writer`` until the source is drained; raise the query's error if any."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        w = w.queryName(name)
-    q = w.start()
-    q.awaitTermination()
-    exc = q.exception()
-    if exc is not None:
-        raise RuntimeError(f"streaming query failed: {exc}")
-    return q
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+def run(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start ``writer`` live, with a micro-batch ``every`` interval, and return the running query; or drain the source."""
+    if every is None:
+        return drain(writer, checkpoint)
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
+def run_log(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """:func:`run` for a message log.
+
+    After a crash a draining query on a Python data source redoes the open
+    micro-batch and stops, so it is started again until nothing is left.
+    """
+    query = run(writer, checkpoint, every)
+    while every is None and any(p.numInputRows for p in query.recentProgress):
+        query = drain(writer, checkpoint)
+    return query

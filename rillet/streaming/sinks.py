@@ -1,4 +1,4 @@
-"""Restartable sinks: per-batch idempotent folders, message topics, JDBC upserts.
+"""Restartable sinks: per-batch idempotent folders, message topics.
 
 Spark's file sink is exactly-once by itself (its commit log lists the files
 of every finished micro-batch and readers ignore the rest).  Sinks written
@@ -9,7 +9,7 @@ a crash replaces its own earlier, possibly partial, output.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,9 @@ def batch_folder(dest: str, batch_id: int) -> str:
     return f"{dest.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, dest: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, dest: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch idempotently into its own folder."""
-    df.write.mode("overwrite").format(fmt).save(batch_folder(dest, batch_id))
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_folder(dest, batch_id))
 
 
 def routed_writer(destinations: Mapping[str, str], tag: str = "tag"):
@@ -48,16 +48,6 @@ def read_batches(spark: SparkSession, dest: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(dest).select(*schema.fieldNames())
 
 
-def kafka_available(spark: SparkSession) -> bool:
-    """Whether the Kafka connector is on the classpath of this session."""
-    try:
-        spark.sparkContext._jvm.java.lang.Class.forName(
-            "org.apache.spark.sql.kafka010.KafkaSourceProvider")
-        return True
-    except Exception:
-        return False
-
-
 def topic_writer(topic_dir: str):
     """``foreachBatch`` function appending messages to a topic-shaped folder.
 

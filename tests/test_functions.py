@@ -32,6 +32,14 @@ def test_decode_replaces_each_invalid_byte(spark):
     assert got == ["a��b", "", "café"]
 
 
+def test_decode_replaces_each_byte_of_a_cut_off_sequence(spark):
+    # deliberately corrupted text, made up for this test
+    bad = [b"\xe2\x82", b"\xe2\x82\xacx\xf0\x9f\x98", b"\xed\xa0\x80", b"\xc0\xaf", b"a" * 300_000 + b"\xff" + "é".encode() * 100_000, None]
+    got = [r[0] for r in spark.createDataFrame([(b,) for b in bad], "b binary").select(decode_utf8("b")).collect()]
+    r = "\ufffd"
+    assert got == [r * 2, "€x" + r * 3, r * 3, r * 2, "a" * 300_000 + r + "é" * 100_000, None]
+
+
 def test_upper_full_mapping(spark):
     df = spark.createDataFrame([("straße",), ("ｖｉｅｗ​",), (" x\t",), (None,), ("",)], "s string")
     got = [r[0] for r in df.select(upper_text("s")).collect()]
