@@ -2,9 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from rillet.operators import combine, joins, rolling, transforms, watermarks
+from rillet.operators import combine, dedupe, joins, process, rolling, transforms, watermarks
 
 
 def ts(ms):
@@ -136,3 +137,58 @@ def test_connect_round_trip(spark):
                         left_name="event", right_name="profile")
     assert c.filter("side = 'event'").select("guid", "event.*").collect() == a.collect()
     assert c.filter("side = 'profile'").select("guid", "profile.*").collect() == b.collect()
+
+
+def test_co_map_and_co_flat_map(spark):
+    tallies = spark.createDataFrame([(1, 2**31 - 1), (2, None)], "tally_id long, count int")
+    lines = spark.createDataFrame([(7, "straße  b "), (8, ""), (9, None)], "line_id long, value string")
+    got = {(r.side, r.id): r.value for r in combine.co_map_counts_and_lines(tallies, lines).collect()}
+    assert got == {("left", 1): "21474836470", ("left", 2): None, ("right", 7): "STRASSE  B ", ("right", 8): "", ("right", 9): None}
+    topic = spark.createDataFrame([(0, 5, b"7,,view,,"), (0, 6, b"\xe2\x82,a b")], "partition int, offset long, value binary")
+    got = sorted((r.side, r.src, r.pos, r.token) for r in combine.co_flat_map_messages_and_lines(topic, lines.limit(2)).collect())
+    assert got == [("left", "0/5", 0, "7"), ("left", "0/5", 1, ""), ("left", "0/5", 2, "view"), ("left", "0/6", 0, "\ufffd\ufffd"), ("left", "0/6", 1, "a b"),
+                   ("right", "7", 0, "straße"), ("right", "7", 1, ""), ("right", "7", 2, "b"), ("right", "8", 0, "")]
+
+
+def test_event_time_of_messages(spark):
+    values = [b"1,2,view,1500", b"1,2,view,-1", b"1,2,view, 5", b"1,2,view", b"", b"1,2,view,9223372036854775807", b"1,2,view,0007,x"]
+    topic = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value binary")
+    times = transforms.event_time_from_field(topic).select("offset", F.unix_millis("event_time").alias("ms"))
+    assert {r.offset: r.ms for r in times.collect()} == {0: 1500, 1: -1, 2: None, 3: None, 4: None, 5: None, 6: 7}
+
+
+def test_retries_collapse_within_a_partition(spark):
+    rows = [("t", 0, 4, None, b"a"), ("t", 0, 2, None, b"a"), ("t", 1, 3, None, b"a"), ("t", 0, 5, b"k", b"a"), ("t", 0, 6, None, b"A")]
+    topic = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary")
+    got = sorted((r.partition, r.offset, r.copies) for r in dedupe.collapse_retries(topic).collect())
+    assert got == [(0, 2, 2), (0, 5, 1), (0, 6, 1), (1, 3, 1)]
+
+
+def test_key_by_keeps_a_key_in_one_partition(spark):
+    df = spark.range(0, 300, 1, 6).select("id", F.when(F.col("id") % 7 > 0, (F.col("id") % 7).cast("string")).alias("word"))
+    homes = combine.key_by(df, "word", 5).withColumn("home", F.spark_partition_id())
+    assert homes.groupBy("word").agg(F.count_distinct("home").alias("n")).where("n <> 1").count() == 0
+    assert homes.select("home").distinct().count() > 1 and homes.count() == 300
+
+
+def test_partition_logic_closes_also_on_failure(spark, tmp_path):
+    class Logic:
+        """Notes each call in a file of its task; fails on the value 13."""
+
+        def open(self, task_id):
+            self.log = tmp_path / f"{task_id}"
+            self.log.write_text("open ")
+
+        def process(self, batch):
+            if (batch["id"] == 13).any():
+                raise ValueError("thirteen")
+            return batch
+
+        def close(self):
+            self.log.write_text(self.log.read_text() + "close")
+
+    assert process.process_partitions(spark.range(0, 12, 1, 3), Logic, "id long").count() == 12
+    assert [f.read_text() for f in tmp_path.iterdir()] == ["open close"] * 3
+    with pytest.raises(Exception, match="thirteen"):
+        process.process_partitions(spark.range(13, 14, 1, 1), Logic, "id long").collect()
+    assert [f.read_text() for f in tmp_path.iterdir()] == ["open close"] * 4
