@@ -150,6 +150,40 @@ def run_rolling_text(lines: DataFrame, out: str, checkpoint: str, max_records_pe
     return run(w, checkpoint, every)
 
 
+def run_session_word_count(lines: DataFrame, out: str, checkpoint: str, silence_s: int = 1800, every: str | None = None) -> StreamingQuery:
+    """Words per user session, written once when the session has closed.
+
+    A line at most ``silence_s`` seconds after the user's last one still belongs to its session.  Session windows leave
+    out their end, so they are a microsecond longer than the silence.  State holds a user's open session only.  A closed
+    session arrives whole in one micro-batch, which counts its words in an ordinary aggregate and can be repeated.
+    """
+    session = F.session_window("arrival_ts", f"{silence_s * 1_000_000 + 1} microseconds").alias("w")
+    closed = lines.withWatermark("arrival_ts", "0 seconds").groupBy("guid", session).agg(F.collect_list("value").alias("lines"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        end = F.timestamp_micros(F.unix_micros("w.end") - 1)
+        line = batch.select("guid", F.col("w.start").alias("session_start"), end.alias("session_end"), F.explode("lines").alias("line"))
+        words = line.select("guid", "session_start", "session_end", F.explode(java_split("line", " ")).alias("word"))
+        sinks.write_batch(words.groupBy(*words.columns).agg(F.count("*").alias("count")), out, batch_id)
+
+    return run(closed.writeStream.foreachBatch(write), checkpoint, every)
+
+
+def run_score_changes(changes: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Append each score change once to the table at ``out``, however often its batch is delivered.
+
+    The ids of applied changes are state in the checkpoint.  A micro-batch becomes visible whole when it commits, and
+    an input file holds whole producer batches, so none is ever half applied.
+    """
+    return run_to_parquet(changes.dropDuplicates(["change_id"]), out, checkpoint, every=every)
+
+
+def current_scores(applied: DataFrame) -> DataFrame:
+    """The score table after all applied changes: each student's last change, and how many there were."""
+    last = F.max_by(F.struct("name", "gender", "score"), F.struct("change_id", -F.col("delivery_id"))).alias("last")
+    return applied.groupBy("id").agg(last, F.count("*").alias("changes")).select("id", "last.*", "changes")
+
+
 # Reference SQL (DuckDB dialect) for the streaming jobs' final results, which
 # must equal these batch answers over the same tables.
 WINDOW_WORD_COUNTS_SQL = """
@@ -162,6 +196,28 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS windo
 FROM u GROUP BY ws, word
 """
 
+SESSION_WORD_COUNTS_SQL = """
+WITH g AS (
+  SELECT *, coalesce(arrival_ts > lag(arrival_ts) OVER (PARTITION BY guid ORDER BY arrival_ts, line_id) + INTERVAL 30 MINUTE, true) AS opens
+  FROM user_lines),
+s AS (SELECT *, sum(opens::INT) OVER (PARTITION BY guid ORDER BY arrival_ts, line_id) AS session FROM g),
+b AS (
+  SELECT guid, value, min(arrival_ts) OVER w AS session_start, max(arrival_ts) OVER w + INTERVAL 30 MINUTE AS session_end
+  FROM s WINDOW w AS (PARTITION BY guid, session)),
+u AS (
+  SELECT guid, session_start, session_end,
+         unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+  FROM b)
+SELECT guid, session_start, session_end, word, count(*) AS count FROM u GROUP BY ALL
+"""
+
+CURRENT_SCORES_SQL = """
+SELECT id, name, gender, score, changes FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY change_id DESC, delivery_id) AS place FROM student_scores)
+JOIN (SELECT id, count(DISTINCT change_id) AS changes FROM student_scores GROUP BY id) USING (id)
+WHERE place = 1
+"""
+
 
 def run_conformed(events: DataFrame, out: str, rejects: str, checkpoint: str,
                   schema, exprs: dict, partition_by: Sequence[str] = (),

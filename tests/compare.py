@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "event_log", "topic_records", "profile_updates", "text_lines", "word_tallies",
-    "student_scores", "payment_log",
+    "student_scores", "payment_log", "user_lines",
 ]
 
 
