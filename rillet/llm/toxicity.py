@@ -80,24 +80,28 @@ def train(texts: pa.Array, toxic: np.ndarray, words: int = 8, width: int = 8, ro
     for at, data, offsets in slices(texts):
         buckets, starts, first = grams(data, offsets, words)
         if len(starts):
-            passages.append((buckets, starts))
+            there = buckets.T >= 0
+            begin = np.concatenate([[0], np.cumsum(there.sum(1))])[np.append(starts, len(there))]
+            passages.append((buckets.T[there], begin))  # every word has an n-gram, so no passage is empty
             owner.append(at + np.repeat(np.arange(len(first) - 1), np.diff(first)))
     if not passages or len(set(toxic[np.concatenate(owner)].tolist())) < 2:
         return Model(np.zeros(1 << BITS, np.float32), 1.0, float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))))
-    counts = np.cumsum([0] + [len(starts) for _, starts in passages])
+    counts = np.cumsum([0] + [len(begin) - 1 for _, begin in passages])
     owner = np.concatenate(owner)
 
     def take(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams of some passages, one after the other, and each passage's first."""
         parts = []
-        for k, (buckets, starts) in enumerate(passages):
-            ends = np.append(starts[1:], buckets.shape[1])
+        for k, (buckets, begin) in enumerate(passages):
             for i in chosen[(chosen >= counts[k]) & (chosen < counts[k + 1])] - counts[k]:
-                own = buckets[:, starts[i] : ends[i]]
-                parts.append(own[own >= 0])
+                parts.append(buckets[begin[i] : begin[i + 1]])
         sizes = np.fromiter(map(len, parts), np.int64)
         return np.concatenate(parts), np.concatenate([[0], np.cumsum(sizes)[:-1]])
 
+    def rate_all(weights: np.ndarray) -> np.ndarray:
+        """The mean weight of each passage's n-grams, as in ``passage_scores``."""
+        return np.concatenate([np.add.reduceat(weights[buckets], begin[:-1]) / np.diff(begin) for buckets, begin in passages])
+
     table = rng.uniform(-1 / width, 1 / width, (1 << BITS, width)).astype(np.float32)
     softmax, bias = rng.normal(0, 0.3, (width, 2)).astype(np.float32), np.zeros(2, np.float32)
     seen = [np.full_like(x, 1e-8) for x in (table, softmax, bias)]  # squared gradients so far
@@ -113,13 +117,13 @@ def train(texts: pa.Array, toxic: np.ndarray, words: int = 8, width: int = 8, ro
             logits = mean @ softmax + bias
             odds = np.exp(logits - logits.max(1, keepdims=True))
             error = (odds / odds.sum(1, keepdims=True) - np.eye(2)[label]) * share
-            back = np.repeat(error @ softmax.T / sizes, sizes[:, 0], axis=0)
-            of_table = np.column_stack([np.bincount(ids, back[:, j], len(used)) for j in range(width)]).astype(np.float32)
+            back = error @ softmax.T / sizes
+            of_table = np.column_stack([np.bincount(ids, np.repeat(back[:, j], sizes[:, 0]), len(used)) for j in range(width)]).astype(np.float32)
             for values, squares, at, gradient in ((table, seen[0], used, of_table), (softmax, seen[1], slice(None), mean.T @ error), (bias, seen[2], slice(None), error.sum(0))):
                 squares[at] += gradient**2
                 values[at] -= rate * gradient / np.sqrt(squares[at])
         weights = table @ (softmax[:, 1] - softmax[:, 0])
-        scores = np.concatenate([passage_scores(weights, *p) for p in passages])
+        scores = rate_all(weights)
         worst = np.lexsort((-scores, owner))
         worst = worst[np.concatenate([[True], owner[worst][1:] != owner[worst][:-1]])]
         hard = np.flatnonzero(toxic[owner] == 0)
@@ -128,7 +132,7 @@ def train(texts: pa.Array, toxic: np.ndarray, words: int = 8, width: int = 8, ro
 
     weights = weights - scores.mean()  # so that a text without words counts as an average passage
     peak = np.full(len(toxic), -np.inf)
-    np.maximum.at(peak, owner, np.concatenate([passage_scores(weights, *p) for p in passages]))
+    np.maximum.at(peak, owner, rate_all(weights))
     known = np.isfinite(peak)
     return Model(weights.astype(np.float32), *calibrate(peak[known], toxic[known]))
 
