@@ -1,46 +1,38 @@
 """Find passages that repeat across documents, small edits included, and cut all but the first copy.
 
-Seeds are runs of a few words, sampled so that any shared passage holds some.  Each document's seeds are joined with the
-first document that has them, chained in order, with a cost for gaps, through a Fenwick tree, and the chains are then
-aligned word by word.  A passage in thousands of documents so gives each of them one partner, never all pairs.
+Seeds are three words close together, which edits around them leave alone.
+Each document's seeds are joined with the first document that has them, chained in order, with a cost for gaps, through a
+Fenwick tree, and the chains are then aligned word by word.  A passage in thousands of documents so gives each of them a
+few partners, never all pairs.
 
 Words are runs of letters and digits in lower case; positions count words from 0.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet._shipping import ship_package
-from rillet.llm.text import alphanumeric_table, binary_rows, lower_table, shingles, slices, span_hashes, whole_groups, word_spans
+from rillet.llm.text import BASE, alphanumeric_table, lower_table, mix, slices, span_hashes, whole_groups, word_spans
 from rillet.session import run_dir, shared_dir
 
-SEED = 8  # words in a seed
-WINDOW = 16  # of so many seeds in a row, one at least is kept
+SEED = 8  # what a seed adds to a chain, in words
+REACH = 3  # the second and third word of a loose seed are each picked from so many
+SHARE = 2  # of so many loose seeds one is kept, by its hash alone
+SHORT = 3  # words of so many bytes are only picked where there are no longer ones
 BLOCK = 128  # stretches of text to align are cut at multiples of so many words
-COVER = 16  # words that a chain's seeds cover at least
+SLOTS = 28  # bits of a seed's hash that tell whether another document may have it
+APART = 3  # words between the first and the last of a chain's seeds, at least
 EDIT = 6  # words that an edit within a passage may span
 
 
-def winnow(hashes: np.ndarray) -> np.ndarray:
-    """Marks each value that is the least of some ``WINDOW`` values in a row, which depends on nothing but those."""
-    least, width = np.concatenate([hashes, np.full(WINDOW, np.uint64(2**64 - 1))]), 1
-    while width < WINDOW:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    least = least[: len(hashes)]
-    most, width = np.concatenate([np.zeros(WINDOW - 1, np.uint64), least]), 1
-    while width < WINDOW:
-        most = np.maximum(most[:-width], most[width:])
-        width *= 2
-    return hashes == most[: len(hashes)]
-
-
 def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words, each row's first word, and the words' starts and ends in bytes."""
     data = lower_table()[data]
@@ -48,25 +40,81 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return span_hashes(data, starts, ends), first, starts, ends
 
 
+def loose_seeds(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each word with one of the next ``REACH`` and one of the ``REACH`` after those, and the word's place.
+
+    Picked are the words of least hash, so the same ones wherever the text is the same.
+    """
+    rank = mix(words) >> np.uint64(1) | np.where(sizes <= SHORT, np.uint64(1 << 63), np.uint64(0))
+    at = np.flatnonzero(np.arange(len(words)) + 2 * REACH < np.repeat(first[1:], np.diff(first)))
+    if not len(at):
+        return words[:0], at
+    picked = sliding_window_view(rank, REACH).min(1)
+    return mix((words[at] * np.uint64(BASE) + picked[at + 1]) * np.uint64(BASE) + picked[at + 1 + REACH]), at
+
+
+def seeds_of(column: pa.Array, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each seed's hash, row, and the word where it first starts."""
+    for row, data, offsets in slices(column):
+        words, first, starts, ends = words_of(data, offsets)
+        loose, at = loose_seeds(words, first, ends - starts)
+        keep = (loose >> np.uint64(32)) % np.uint64(SHARE) == 0
+        hashes, at = loose[keep], at[keep]
+        own = np.searchsorted(first, at, "right") - 1
+        long = np.diff(first)[own] >= least
+        hashes, at, own = hashes[long], at[long], own[long]
+        order = np.lexsort((at, hashes, own))
+        hashes, at, own = hashes[order], at[order], own[order]
+        new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (own[1:] != own[:-1])])[: len(at)]
+        yield hashes[new], row + own[new], (at - first[own])[new]
+
+
+def slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The last ``bits`` bits of mixed hashes."""
+    return (mix(hashes) & np.uint64((1 << bits) - 1)).astype(np.int64)
+
+
+def shared_slots(docs: DataFrame, text: str, least: int) -> np.ndarray:
+    """A bit for each slot, set for all seeds that several documents have, and by chance for some others.
+
+    It spares most seeds the way through joins.  In very large tables most bits are set, which costs time alone.
+    """
+
+    def list_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for hashes, own, _ in seeds_of(batch.column(0), least):
+                found = slots(hashes, 31)
+                order = np.lexsort((found, own))
+                found, own = found[order], own[order]
+                new = np.concatenate([[True], (found[1:] != found[:-1]) | (own[1:] != own[:-1])])[: len(own)]
+                yield pa.RecordBatch.from_arrays([pa.array(found[new].astype(np.int32))], names=["slot"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.unique(batch.column(0).to_numpy() & np.int32((1 << SLOTS) - 1))
+            yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()], pa.binary())], names=["slots"])
+
+    several = docs.select(text).mapInArrow(list_slots, "slot int").groupBy("slot").count().where("count > 1").select("slot")
+    bits = np.zeros(1 << SLOTS - 3, np.uint8)
+    for row in several.mapInArrow(pack, "slots binary").toLocalIterator():
+        found = np.frombuffer(row.slots, np.int32)
+        np.bitwise_or.at(bits, found >> 3, (1 << (found & 7)).astype(np.uint8))
+    return bits
+
+
 def seeds(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
-    """``seed``, ``id`` and ``at``, the word where it starts; within a text each seed counts once, where it first stands."""
+    """``seed``, ``id`` and ``at``, the word where it starts, of all seeds that several documents have, and some others."""
+    docs = docs.where(F.col(key).isNotNull()).select(key, text)
+    bits = docs.sparkSession.sparkContext.broadcast(shared_slots(docs, text, least))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in slices(batch.column(1)):
-                words, first, _, _ = words_of(data, offsets)
-                hashes, at = shingles(words, first, SEED)
-                own = np.searchsorted(first, at, "right") - 1
-                keep = winnow(hashes) & (np.diff(first)[own] >= least)
-                hashes, at, own = hashes[keep], at[keep], own[keep]
-                order = np.lexsort((at, hashes, own))
-                hashes, at, own = hashes[order], at[order], own[order]
-                new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (own[1:] != own[:-1])])[: len(at)]
-                hashes, at, own = hashes[new], at[new], own[new]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).slice(row, len(first) - 1).take(pa.array(own)), pa.array((at - first[own]).astype(np.int32))], names=["seed", "id", "at"])
+            for hashes, own, at in seeds_of(batch.column(1), least):
+                slot = slots(hashes, SLOTS)
+                there = bits.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[there].view(np.int64)), batch.column(0).take(pa.array(own[there])), pa.array(at[there].astype(np.int32))], names=["seed", "id", "at"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.where(F.col(key).isNotNull()).select(key, text).mapInArrow(run, f"seed long, id {kind}, at int")
+    return docs.mapInArrow(run, f"seed long, id {docs.schema[key].dataType.simpleString()}, at int")
 
 
 def chains(at: list[int], source: list[int], gap: float = 0.05) -> list[list[int]]:
@@ -106,8 +154,16 @@ def chains(at: list[int], source: list[int], gap: float = 0.05) -> list[list[int
     return found
 
 
+def around(start: int, end: int) -> tuple[int, int]:
+    """The blocks of words that hold these two places and what stands near them."""
+    return max(0, start // BLOCK - 1) * BLOCK, (end // BLOCK + 2) * BLOCK
+
+
 def chain_seeds(anchors: DataFrame) -> DataFrame:
-    """Chains of each document with each source: their seeds' places, and the blocks of words around them."""
+    """Chains of each document with each source, those within the same blocks of words together, best first.
+
+    ``places`` has a chain's number and both places for each seed.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in whole_groups(batches, ["id", "source"]):
@@ -115,14 +171,16 @@ def chain_seeds(anchors: DataFrame) -> DataFrame:
             at, source_at = table["at"].to_numpy(), table["source_at"].to_numpy()
             out = []
             for low, high in zip(edges[:-1], edges[1:]):
-                if high - low < 2:
+                if at[high - 1] - at[low] < APART:
                     continue
                 own, other = at[low:high].tolist(), source_at[low:high].tolist()
+                near = defaultdict(list)
                 for one in chains(own, other):
-                    x, y = np.array([own[i] for i in one], np.int32), np.array([other[i] for i in one], np.int32)
-                    if SEED + np.minimum(np.diff(x), SEED).sum() >= COVER:
-                        around = lambda places: (max(0, int(places[0]) // BLOCK - 1) * BLOCK, (int(places[-1]) // BLOCK + 3) * BLOCK)
-                        out.append((low, *around(x), *around(y), np.concatenate([x, y]).tobytes()))
+                    if own[one[-1]] - own[one[0]] >= APART:
+                        near[*around(own[one[0]], own[one[-1]]), *around(other[one[0]], other[one[-1]])].append(one)
+                for blocks, some in near.items():
+                    places = [(number, own[i], other[i]) for number, one in enumerate(some) for i in one]
+                    out.append((low, *blocks, np.array(places, np.int32).tobytes()))
             if out:
                 low, *columns, places = zip(*out)
                 yield pa.RecordBatch.from_arrays([*(pa.array(values[list(low)]) for values in (ids, sources)), *(pa.array(c, pa.int32()) for c in columns), pa.array(places, pa.binary())], names=["id", "source", "low", "high", "source_low", "source_high", "places"])
@@ -205,8 +263,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """Passages of at least ``least`` words that an earlier document (by key) has too, ``alike`` of the words the same.
 
     Gives ``key``, start and end (words), source_id, source_start, source_end and matched (words).  A document may have
-    several, which can overlap if they have different sources.  The first document of a passage has no row for it, nor
-    do repeats within one document count.  Null and short texts have none, and rows with a null key are left out; rows
+    several, which can overlap but, of one source, do not contain each other.  Next to their ends are no edits within three
+    words.  The first document of a passage has no row for it, and repeats within one document alone do not count.  Null and short texts have none, and rows with a null key are left out; rows
     that share a key should be one document.
     """
     ship_package()
@@ -227,9 +285,15 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             out = []
             for i, (x, y, places) in enumerate(zip(batch["words"], batch["source_words"], batch["places"])):
                 x, y = (np.frombuffer(value.as_buffer(), np.uint32) for value in (x, y))
-                at = np.frombuffer(places.as_buffer(), np.int32).reshape(2, -1) - np.array([[low[i]], [other[i]]])
-                for a, b, c, d, matched in align(x, y, list(zip(*at.tolist())), least, alike):
-                    out.append((i, a + low[i], b + low[i], c + other[i], d + other[i], matched))
+                number, *at = np.frombuffer(places.as_buffer(), np.int32).reshape(-1, 3).T - np.array([[0], [low[i]], [other[i]]])
+                covered = np.zeros(len(x), bool)
+                for one in np.split(np.stack(at, 1), np.flatnonzero(np.diff(number)) + 1):
+                    if covered[one[:, 0]].all():
+                        continue
+                    for a, b, c, d, matched in align(x, y, one.tolist(), least, alike):
+                        if not covered[a:b].all():
+                            covered[a:b] = True
+                            out.append((i, a + low[i], b + low[i], c + other[i], d + other[i], matched))
             if out:
                 i, *columns = zip(*out)
                 start, end, source_start, source_end, matched = (pa.array(c, pa.int32()) for c in columns)
@@ -238,7 +302,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     kind = docs.schema[key].dataType.simpleString()
     sources = cut.select(F.col("id").alias("source"), F.col("low").alias("source_low"), F.col("high").alias("source_high"), F.col("words").alias("source_words"))
     both = chained.join(cut, ["id", "low", "high"]).join(sources, ["source", "source_low", "source_high"])
-    return both.mapInArrow(run, f"{key} {kind}, start int, end int, source_id {kind}, source_start int, source_end int, matched int")
+    aligned = both.mapInArrow(run, f"{key} {kind}, start int, end int, source_id {kind}, source_start int, source_end int, matched int")
+    before = Window.partitionBy(key, "source_id").orderBy("start", F.desc("end"), F.desc("matched"), "source_start").rowsBetween(Window.unboundedPreceding, -1)
+    return aligned.withColumn("_reach", F.max("end").over(before)).where("_reach is null or _reach < end").drop("_reach")  # the others lie within one
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

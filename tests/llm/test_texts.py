@@ -106,6 +106,24 @@ def test_repeated_passages_and_their_cut(spark, docs):
     assert {i: cut[i] for i in cut if i not in (1, 2, 9)} == {i: t for i, t in enumerate(TEXTS) if i not in (1, 2, 9)}
 
 
+def uncut(spark, texts):
+    """Which words each text keeps after its repeated passages are cut."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = passages.cut_passages(docs, passages.repeated_passages(docs)).collect()
+    return [r.text.split() for r in sorted(cut)]
+
+
+@pytest.mark.parametrize("every", [5, 9, 10, 15])
+def test_passages_with_edits_are_found(spark, every):
+    copies = []
+    originals = [prose(50).split() for _ in range(200)]
+    for words in originals:
+        copies.append([f"edit{i}" if i % every == every - 1 and i < 49 else word for i, word in enumerate(words)])
+    kept = uncut(spark, [f"{prose(40)} {' '.join(words)} {prose(40)}" for words in originals + copies])
+    assert sum(len(words) <= 82 for words in kept[200:]) >= 190
+    assert all(len(words) == 130 for words in kept[:200])
+
+
 def test_licence_phrases_against_words(spark):
     texts = ["Licensed under CC BY-NC 4.0.", "all RIGHTS\nreserved! All rights, reserved", "ccc by cc byx", "GNU General Public License, version 3", "SPDX-License-Identifier: MIT", None]
     rows = {r.doc_id: r for r in licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
