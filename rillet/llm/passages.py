@@ -1,6 +1,7 @@
 """Find passages that repeat across documents, small edits included, and cut all but the first copy.
 
-Seeds are three words close together, which edits around them leave alone.
+Seeds are of two kinds.  Loose ones are three words close together, which edits around them leave alone.  Long runs of
+equal words lead to a document that has most of a passage, where loose seeds may lead to others that have parts of it.
 Each document's seeds are joined with the first document that has them, chained in order, with a cost for gaps, through a
 Fenwick tree, and the chains are then aligned word by word.  A passage in thousands of documents so gives each of them a
 few partners, never all pairs.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet._shipping import ship_package
-from rillet.llm.text import BASE, alphanumeric_table, lower_table, mix, slices, span_hashes, whole_groups, word_spans
+from rillet.llm.text import BASE, alphanumeric_table, lower_table, mix, shingles, slices, span_hashes, whole_groups, word_spans
 from rillet.session import run_dir, shared_dir
 
 SEED = 8  # what a seed adds to a chain, in words
@@ -29,10 +30,16 @@ SHARE = 2  # of so many loose seeds one is kept, by its hash alone
 SHORT = 3  # words of so many bytes are only picked where there are no longer ones
 BLOCK = 128  # stretches of text to align are cut at multiples of so many words
 SLOTS = 28  # bits of a seed's hash that tell whether another document may have it
-APART = 3  # words between the first and the last of a chain's seeds, at least
+APART = 3  # words between the first and the last of a chain's loose seeds, at least
 EDIT = 6  # words that an edit within a passage may span
 
 
+def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Marks each value that is the least of some ``window`` values in a row, which depends on nothing but those."""
+    least = sliding_window_view(np.concatenate([hashes, np.full(window - 1, np.uint64(2**64 - 1))]), window).min(1)
+    return hashes == sliding_window_view(np.concatenate([np.zeros(window - 1, np.uint64), least]), window).max(1)
+
+
 def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words, each row's first word, and the words' starts and ends in bytes."""
     data = lower_table()[data]
@@ -54,12 +61,19 @@ def loose_seeds(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tupl
 
 
 def seeds_of(column: pa.Array, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each seed's hash, row, and the word where it first starts."""
+    """Each seed's hash, row, and the word where it first starts; odd hashes are long runs, even ones are loose seeds.
+
+    Long runs have four fifths of ``least`` words, and any ``least`` words in a row hold one.
+    """
+    size = max(1, least * 4 // 5)
     for row, data, offsets in slices(column):
         words, first, starts, ends = words_of(data, offsets)
         loose, at = loose_seeds(words, first, ends - starts)
         keep = (loose >> np.uint64(32)) % np.uint64(SHARE) == 0
-        hashes, at = loose[keep], at[keep]
+        runs, run_at = shingles(words, first, size)
+        kept = winnow(runs, least - size + 1)
+        hashes = np.concatenate([loose[keep] & ~np.uint64(1), runs[kept] | np.uint64(1)])
+        at = np.concatenate([at[keep], run_at[kept]])
         own = np.searchsorted(first, at, "right") - 1
         long = np.diff(first)[own] >= least
         hashes, at, own = hashes[long], at[long], own[long]
@@ -168,15 +182,15 @@ def chain_seeds(anchors: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in whole_groups(batches, ["id", "source"]):
             ids, sources = (table[name].to_numpy() for name in ("id", "source"))
-            at, source_at = table["at"].to_numpy(), table["source_at"].to_numpy()
+            at, source_at, long = (table[name].to_numpy() for name in ("at", "source_at", "long"))
             out = []
             for low, high in zip(edges[:-1], edges[1:]):
-                if at[high - 1] - at[low] < APART:
+                if at[high - 1] - at[low] < APART and not long[low:high].any():
                     continue
-                own, other = at[low:high].tolist(), source_at[low:high].tolist()
+                own, other, alone = at[low:high].tolist(), source_at[low:high].tolist(), long[low:high].tolist()
                 near = defaultdict(list)
                 for one in chains(own, other):
-                    if own[one[-1]] - own[one[0]] >= APART:
+                    if own[one[-1]] - own[one[0]] >= APART or any(alone[i] for i in one):
                         near[*around(own[one[0]], own[one[-1]]), *around(other[one[0]], other[one[-1]])].append(one)
                 for blocks, some in near.items():
                     places = [(number, own[i], other[i]) for number, one in enumerate(some) for i in one]
@@ -187,7 +201,7 @@ def chain_seeds(anchors: DataFrame) -> DataFrame:
 
     kind = anchors.schema["id"].dataType.simpleString()
     ordered = anchors.repartition("id").sortWithinPartitions("id", "source", "at", "source_at")
-    return ordered.select("id", "source", "at", "source_at").mapInArrow(run, f"id {kind}, source {kind}, low int, high int, source_low int, source_high int, places binary")
+    return ordered.select("id", "source", "at", "source_at", "long").mapInArrow(run, f"id {kind}, source {kind}, low int, high int, source_low int, source_high int, places binary")
 
 
 def stretches(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
@@ -274,7 +288,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     seeds(docs, key, text, least).write.parquet(path)
     found = spark.read.parquet(path)
     shared = found.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    anchors = found.join(shared.select("seed", F.col("first.id").alias("source"), F.col("first.at").alias("source_at")), "seed").where("id <> source")
+    anchors = found.join(shared.select("seed", F.col("first.id").alias("source"), F.col("first.at").alias("source_at")), "seed").where("id <> source").withColumn("long", F.expr("seed % 2 <> 0"))
     chained = chain_seeds(anchors).checkpoint()
     wanted = chained.select("id", "low", "high").unionAll(chained.select("source", "source_low", "source_high"))
     cut = stretches(docs, wanted, key, text).checkpoint()

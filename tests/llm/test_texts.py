@@ -124,6 +124,14 @@ def test_passages_with_edits_are_found(spark, every):
     assert all(len(words) == 130 for words in kept[:200])
 
 
+def test_passages_of_common_parts_are_found(spark):
+    parts = [(prose(size), prose(size)) for size in range(30, 50) for _ in range(5)]
+    single = [f"{prose(30)} {part} {prose(30)}" for pair in parts for part in pair]
+    whole = [f"{prose(30)} {one} {other} {prose(30)}" for _ in range(2) for one, other in parts]
+    kept = uncut(spark, single + whole)
+    assert all(len(words) <= 62 for words in kept[-len(parts) :])
+
+
 def test_licence_phrases_against_words(spark):
     texts = ["Licensed under CC BY-NC 4.0.", "all RIGHTS\nreserved! All rights, reserved", "ccc by cc byx", "GNU General Public License, version 3", "SPDX-License-Identifier: MIT", None]
     rows = {r.doc_id: r for r in licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
