@@ -61,7 +61,7 @@ def loose_seeds(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tupl
 
 
 def seeds_of(column: pa.Array, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each seed's hash, row, and the word where it first starts; odd hashes are long runs, even ones are loose seeds.
+    """Each seed's hash, row, and the word where it starts; odd hashes are long runs, even ones are loose seeds.
 
     Long runs have four fifths of ``least`` words, and any ``least`` words in a row hold one.
     """
@@ -76,11 +76,7 @@ def seeds_of(column: pa.Array, least: int) -> Iterator[tuple[np.ndarray, np.ndar
         at = np.concatenate([at[keep], run_at[kept]])
         own = np.searchsorted(first, at, "right") - 1
         long = np.diff(first)[own] >= least
-        hashes, at, own = hashes[long], at[long], own[long]
-        order = np.lexsort((at, hashes, own))
-        hashes, at, own = hashes[order], at[order], own[order]
-        new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (own[1:] != own[:-1])])[: len(at)]
-        yield hashes[new], row + own[new], (at - first[own])[new]
+        yield hashes[long], row + own[long], (at - first[own])[long]
 
 
 def slots(hashes: np.ndarray, bits: int) -> np.ndarray:

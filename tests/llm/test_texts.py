@@ -132,6 +132,12 @@ def test_passages_of_common_parts_are_found(spark):
     assert all(len(words) <= 62 for words in kept[-len(parts) :])
 
 
+def test_every_copy_within_a_document_is_found(spark):
+    row = " ".join(["same"] * 900)
+    kept = uncut(spark, [f"{prose(70)} {SHARED} {prose(70)} {row}", f"{SHARED} {prose(70)} {SHARED} {prose(70)} {SHARED}", f"{prose(70)} {row} {row}"])
+    assert [len(words) for words in kept[1:]] == [140, 70]
+
+
 def test_licence_phrases_against_words(spark):
     texts = ["Licensed under CC BY-NC 4.0.", "all RIGHTS\nreserved! All rights, reserved", "ccc by cc byx", "GNU General Public License, version 3", "SPDX-License-Identifier: MIT", None]
     rows = {r.doc_id: r for r in licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
