@@ -28,7 +28,7 @@ GAP = rb"[^0-9a-z\x80-\xff]+"
 class Rule(NamedTuple):
     label: str
     pattern: bytes
-    keywords: tuple[tuple[bytes, ...], ...]  # of each group a text must hold one
+    keywords: tuple[tuple[bytes, ...], ...]  # of each group a text must hold one, with any white space for a space
     priority: int
     score: float
     always: bool = False
@@ -39,6 +39,13 @@ def phrase(words: str) -> bytes:
     return rb"(?<!" + WORD + rb")" + GAP.join(words.encode().split()) + rb"(?!" + WORD + rb")"
 
 
+def spaced(pattern: bytes) -> bytes:
+    """The pattern with any white space, line ends too, for each of its spaces."""
+    for old, new in ((b"[ -]", rb"(?:-|\s++)"), (b"[- ]", rb"(?:-|\s++)"), (b" ?", rb"\s*+"), (b" ", rb"\s++")):
+        pattern = pattern.replace(old, new)
+    return pattern
+
+
 #: Phrases that count wherever they stand, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -89,7 +96,7 @@ FAMILIES = [
 #: Ways in which a notice cites a licence: the text around the name, what it must hold, priority and score.
 FORMS = [
     (r"spdx-license-identifier:\s*(?:{name})(?:[- ]?v?\d+(?:\.\d+)*)?(?:-only|-or-later)?", "spdx-license-identifier", 90, 1.0),
-    (r"(?:licen[sc]ed|released|distributed|available|published) (?:under|subject to) (?:the )?(?:terms of )?(?:the )?(?:{name})(?:,? (?:version |v\.?)?\d+(?:\.\d+)*)?", "under", 80, 0.95),
+    (r"(?:licen[sc]ed|released|distributed|available|published) (?:under|subject to) (?:the )?(?:terms of )?(?:the )?(?:{name})(?:,? (?:version |v\.?)?\d+(?:\.\d+)*)?", "under|subject to", 80, 0.95),
     (r"under (?:the )?(?:terms of )?(?:the )?(?:{name}),? (?:as published|version |v\.?)\d*(?:\.\d+)*", "under", 70, 0.9),
     (r"(?:{name}),? (?:version |v\.?)\d+(?:\.\d+)*", "v", 60, 0.8),
     (r"(?:see|read|accept|copy of) (?:the )?(?:{name})(?: for details)?", "see|read|accept|copy", 50, 0.7),
@@ -98,7 +105,7 @@ FORMS = [
 #: Notices that name no licence.
 NOTICES = [
     Rule("copyright", rb"copyright (?:\(c\)|\xc2\xa9)?\s*\d{4}", ((b"copyright",),), 40, 0.6),
-    Rule("copyright", rb"(?:\(c\)|\xc2\xa9) (?:copyright )?\d{4}", ((b"20",),), 40, 0.5),
+    Rule("copyright", rb"(?:\(c\)|\xc2\xa9) (?:copyright )?\d{4}", ((b"(c)", b"\xc2\xa9"),), 40, 0.5),
     Rule("public-domain", rb"(?:dedicated to|released into|in) the public domain", ((b"public domain",),), 60, 0.8),
     Rule("no-warranty", rb"provided \W?as is\W?,? without warranty", ((b"without warranty",),), 40, 0.6),
     Rule("permission", rb"permission is hereby granted,? free of charge", ((b"permission is hereby",),), 60, 0.8),
@@ -114,9 +121,9 @@ def signature_rules() -> list[Rule]:
     rules = [Rule(label, phrase(words), tuple((word,) for word in words.encode().split()), 100, 1.0, True) for words, label in PHRASES.items()]
     for form, keyword, priority, score in FORMS:
         for label, name, names in FAMILIES:
-            pattern = rb"(?<!" + WORD + rb")" + form.format(name=name).encode() + rb"(?!" + WORD + rb")"
+            pattern = rb"(?<!" + WORD + rb")" + spaced(form.format(name=name).encode()) + rb"(?!" + WORD + rb")"
             rules.append(Rule(label, pattern, (either(keyword), either(names)), priority, score))
-    return sorted([*rules, *NOTICES], key=lambda rule: -rule.priority)
+    return sorted([*rules, *(rule._replace(pattern=spaced(rule.pattern)) for rule in NOTICES)], key=lambda rule: -rule.priority)
 
 
 class Place(NamedTuple):
@@ -134,7 +141,8 @@ class Scanner:
 
     def places(self, text: bytes) -> list[Place]:
         """Where rules match and no other place suppresses theirs, in text order."""
-        there = {word for word in self.keywords if word in text}
+        plain = b" ".join(text.split())
+        there = {word for word in self.keywords if word in plain}
         found = [Place(*match.span(), rule) for rule, pattern in self.rules if all(not there.isdisjoint(group) for group in rule.keywords) for match in pattern.finditer(text)]
         kept, cluster, end = [], [], 0
         for place in sorted(found):  # only places that overlap, directly or through others, can suppress one another

@@ -146,6 +146,32 @@ def test_licence_phrases_against_words(spark):
     assert rows[0].labels == "cc-by,cc-by-nc" and rows[4].labels == "mit" and rows[2].labels == ""
 
 
+@pytest.mark.parametrize("text, label", [
+    ("(c) 1998 Acme", "copyright"),
+    ("© 1998 Acme", "copyright"),
+    ("distributed subject to the MIT license", "mit"),
+    ("licensed under the\n  Apache License", "apache"),
+    ("released into the public\r\ndomain", "public-domain"),
+    ("available under the GNU General\nPublic License", "gpl"),
+    ("see the CC\nBY-SA", "cc-by-sa"),
+])
+def test_licence_notices_in_all_their_forms(text, label):
+    found = licenses.Scanner(licenses.signature_rules()).places(text.lower().encode())
+    assert label in {place.rule.label for place in found}
+
+
+def test_licence_keywords_let_every_match_through():
+    """Rules find the same with their keywords as without."""
+    rules = licenses.signature_rules()
+    texts = [f"{how} {name}" for how in ("licensed under the", "published subject to the terms of", "spdx-license-identifier:", "copy of the", "available under the terms of the") for name in (
+        "gnu gpl, version 2", "general public license v3", "lesser general public license v2", "free documentation license v1", "cc by 4.0", "creative commons zero v1", "isc license", "expat v1", "psf license v2", "open data commons attribution license v1")]
+    bare = licenses.Scanner([rule._replace(keywords=()) for rule in rules])
+    gated = licenses.Scanner(rules)
+    spots = lambda scanner, text: [(p.start, p.end, p.rule.label) for p in scanner.places(text.encode())]
+    for text in texts:
+        assert spots(gated, text) == spots(bare, text) != []
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = {b" a": 0.2, b"b": 0.2, b" ab": 0.1, b"ab": 0.2, b" ": 0.1, b"a": 0.2}
     lattice = lattice_lm.Lattice(list(pieces), np.log(list(pieces.values())))
