@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import byte_bpe, lattice_lm, licenses, minhash, nearest, packing, passages, topk, toxicity
+from rillet.llm import byte_bpe, lattice_lm, licenses, merkle, minhash, nearest, packing, passages, topk, toxicity, whitening
 from rillet.sources.tables import read_table
 
 #: The exact answer of ``top_inner_products`` in DuckDB SQL.
@@ -95,3 +95,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     scored = toxicity.score(docs, toxicity_model(docs, read_table(spark, root, "labels")))
     return scored.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle proof for every document, and whether it still holds after half of them lost their line feeds."""
+    fields = lambda text: merkle.digest("doc_id", "source", "lang", "n_chars", text)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaves = read_table(spark, root, "documents").select("doc_id", "source", fields(F.col("text")).alias("leaf"), fields(altered).alias("found"))
+    proven = merkle.manifest(leaves, "doc_id", "source", "leaf")
+    folded = proven.select("row.doc_id", "row.leaf", "subroot", "root", merkle.proof_digest("steps").alias("proof_sha256"), merkle.fold("row.found", "steps").alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
