@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import byte_bpe, lattice_lm, licenses, merkle, minhash, nearest, packing, passages, topk, toxicity, whitening
+from rillet.llm import byte_bpe, jaccard, lattice_lm, licenses, merkle, minhash, nearest, packing, passages, topk, toxicity, whitening
 from rillet.sources.tables import read_table
 
 #: The exact answer of ``top_inner_products`` in DuckDB SQL.
@@ -110,3 +110,8 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The first 16 whitened coordinates of every embedding."""
     return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
+def jaccard_join(spark: SparkSession, root: str) -> DataFrame:
+    """Documents connected by sharing 85 % of their four-word runs or more."""
+    return jaccard.jaccard_components(read_table(spark, root, "documents"))
