@@ -2,9 +2,10 @@
 
 One minus that similarity is a distance for which the triangle inequality holds, so pivots can divide the work:
 
-1. Linked sets agree in most elements, so they share one of the first few in any fixed order.  Sets that share one form
-   a region around a pivot, and each set's distance to its pivot is measured.  Elements that very many documents have
-   stand last in the order, where they bring few sets together.
+1. Linked sets agree in most elements, so they share some of the first few in any fixed order.  A set that shares fewer
+   than it would have to is linked with nothing.  The others that share an element form a region around a pivot, and
+   each set's distance to its pivot is measured.  Elements that very many documents have stand last in the order, where
+   they bring few sets together.
 2. Sets within the linking distance of their pivot are linked with it, and through it with each other.  Any other set
    can only be linked with sets whose distance to the pivot differs from its own by no more than that.  Regions are cut
    into rings of this width, and each such set is copied to the neighbouring rings.
@@ -30,6 +31,7 @@ from rillet.llm.text import GOLDEN, binary_rows, lower_table, mix, nonspace_tabl
 from rillet.session import run_dir, shared_dir
 
 FREQUENT = 1 << 20  # elements with more than one in so many of all occurrences go last; there can't be more of them
+SPARE = 20  # one element in so many is listed beyond those of which linked sets share one
 CELL = 256  # sets that are joined without further pivots
 PIVOTS = 8
 
@@ -73,9 +75,14 @@ def frequent(docs: DataFrame, text: str, words: int) -> np.ndarray:
 
 
 def outlines(docs: DataFrame, key: str, text: str, words: int, percent: int, last: Broadcast) -> DataFrame:
-    """``id``, ``copy`` (equal for equal sets, null for an empty one), ``size`` and ``first``.
+    """``id``, ``copy`` (equal for equal sets, null for an empty one), ``size``, ``first`` and ``least``.
 
-    ``first`` has so many of a set's elements that two linked sets share one of them; none if only equal sets are linked.
+    ``first`` has so many of a set's elements that it shares ``least`` of them with each linked set, whose own ``first``
+    has them too.  There are none if only equal sets are linked.
+
+    Let t be ``percent`` per cent of the size, rounded up.  Linked sets share t elements or more, so without the t - 1
+    last ones each has a shared element left, and one more for each further element that is listed.  A linked set has at
+    least t elements, so it lists t / ``SPARE`` further ones or more.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,13 +94,14 @@ def outlines(docs: DataFrame, key: str, text: str, words: int, percent: int, las
                 total = [np.concatenate([[np.uint64(0)], np.cumsum(mix(values ^ salt), dtype=np.uint64)]) for salt in (np.uint64(0), GOLDEN)]
                 copy = binary_rows(np.column_stack([t[first[1:]] - t[first[:-1]] for t in total]).ravel(), 2 * np.arange(n + 1))
                 copy = copy.take(pa.array(np.arange(n), mask=sizes == 0))
-                some = np.where(sizes * (100 - percent) < percent, 0, sizes + percent * sizes // -100 + 1)
+                shared = -(-percent * sizes // 100)
+                some = np.where(sizes * (100 - percent) < percent, 0, sizes - shared + 1 + sizes // SPARE)
                 chosen = np.arange(len(values)) - np.repeat(first[:-1], sizes) < np.repeat(some, sizes)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(some)]).astype(np.int32)), pa.array(values[chosen].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, n), copy, pa.array(sizes), lists], names=["id", "copy", "size", "first"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, n), copy, pa.array(sizes), lists, pa.array(1 + shared // SPARE)], names=["id", "copy", "size", "first", "least"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.where(F.col(key).isNotNull()).select(key, text).mapInArrow(run, f"id {kind}, copy binary, size long, first array<long>")
+    return docs.where(F.col(key).isNotNull()).select(key, text).mapInArrow(run, f"id {kind}, copy binary, size long, first array<long>, least long")
 
 
 def element_sets(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
@@ -208,15 +216,18 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     last = spark.sparkContext.broadcast(frequent(docs, text, words))  # 8 MB at most
     outline = stored(outlines(docs, key, text, words, percent, last), "outlines")
-    texts = outline.where("copy is not null").groupBy("copy").agg(F.min(F.struct("id", "first")).alias("one"))
-    members = stored(texts.select("one.id", F.explode("one.first").alias("element")), "elements")
+    texts = outline.where("copy is not null").groupBy("copy").agg(F.min(F.struct("id", "first", "least")).alias("one"))
+    members = stored(texts.select("one.id", "one.least", F.explode("one.first").alias("element")), "elements")
     crowded = members.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(crowded, "element"), "members")
-    near = stored(members.groupBy("id").agg(F.sum("n").alias("met")), "near")
+    near = members.groupBy("id").agg(F.sum("n").alias("met"), F.count("*").alias("shared"), F.first("least").alias("least"))
+    near = stored(near.where("shared >= least").select("id", "met"), "near")
+    members = members.join(near, "id")
+
     sets = stored(element_sets(docs.join(near.select(F.col("id").alias(key)), key, "left_semi").dropDuplicates([key]), key, text, words), "sets")
 
     # The set that shares most with others, as the source of many copies does, is an element's pivot.
-    pivots = members.join(near, "id").groupBy("element").agg(F.max(F.struct("met", "id")).alias("best")).select("element", F.col("best.id").alias("pivot"))
+    pivots = members.groupBy("element").agg(F.max(F.struct("met", "id")).alias("best")).select("element", F.col("best.id").alias("pivot"))
     pairs = members.select("element", "id").join(pivots, "element").where("id <> pivot").select("id", "pivot").distinct()
     linked = F.expr(f"100 * shared >= {percent} * either").alias("linked")
     measured = stored(distances(pairs, sets).select("*", linked), "distances")
