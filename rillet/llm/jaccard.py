@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet._shipping import ship_package
@@ -218,8 +218,10 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     outline = stored(outlines(docs, key, text, words, percent, last), "outlines")
     texts = outline.where("copy is not null").groupBy("copy").agg(F.min(F.struct("id", "first", "least")).alias("one"))
     members = stored(texts.select("one.id", "one.least", F.explode("one.first").alias("element")), "elements")
-    crowded = members.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(crowded, "element"), "members")
+    often, seldom = members.where("element < 0"), members.where("element >= 0")  # the highest bit marks frequent ones
+    counts = often.groupBy("element").agg(F.count("*").alias("n"))
+    seldom = seldom.withColumn("n", F.count("*").over(Window.partitionBy("element")))
+    members = stored(often.join(counts, "element").unionByName(seldom).where("n > 1"), "members")
     near = members.groupBy("id").agg(F.sum("n").alias("met"), F.count("*").alias("shared"), F.first("least").alias("least"))
     near = stored(near.where("shared >= least").select("id", "met"), "near")
     members = members.join(near, "id")
@@ -235,7 +237,7 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     links = measured.where("linked").select("id", "pivot").unionByName(within_regions(region, sets, percent))
     roots = connected(links.select(F.col("id").alias("a"), F.col("pivot").alias("b")))
 
-    classes = texts.select("copy", F.col("one.id").alias("id")).join(roots, "id", "left").select("copy", F.coalesce("root", "id").alias("component_id"))
+    classes = outline.where("copy is not null").groupBy("copy").agg(F.min("id").alias("id")).join(roots, "id", "left").select("copy", F.coalesce("root", "id").alias("component_id"))
     filled = outline.where("copy is not null").join(classes, "copy")
     empty = outline.where("copy is null").withColumn("component_id", F.col("id"))
     return filled.unionByName(empty).select(F.col("id").alias(key), F.col("size").alias("n_shingles"), "component_id")
