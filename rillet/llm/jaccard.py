@@ -223,14 +223,17 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     seldom = seldom.withColumn("n", F.count("*").over(Window.partitionBy("element")))
     members = stored(often.join(counts, "element").unionByName(seldom).where("n > 1"), "members")
     near = members.groupBy("id").agg(F.sum("n").alias("met"), F.count("*").alias("shared"), F.first("least").alias("least"))
-    near = stored(near.where("shared >= least").select("id", "met"), "near")
+    near = stored(near.where("shared >= least").select("id", "met", F.expr("(least - 1) div 2 as spare")), "near")
     members = members.join(near, "id")
 
     sets = stored(element_sets(docs.join(near.select(F.col("id").alias(key)), key, "left_semi").dropDuplicates([key]), key, text, words), "sets")
 
     # The set that shares most with others, as the source of many copies does, is an element's pivot.
     pivots = members.groupBy("element").agg(F.max(F.struct("met", "id")).alias("best")).select("element", F.col("best.id").alias("pivot"))
-    pairs = members.select("element", "id").join(pivots, "element").where("id <> pivot").select("id", "pivot").distinct()
+    pairs = members.join(pivots, "element").where("id <> pivot").groupBy("id", "pivot").agg(F.count("*").alias("n"), F.first("spare").alias("spare"))
+    # Linked sets share ``least`` elements.  If each forgoes less than half as many, one is left that both still have.
+    fewest = Window.partitionBy("id").orderBy("n", "pivot").rowsBetween(Window.unboundedPreceding, 0)
+    pairs = pairs.withColumn("forgone", F.sum("n").over(fewest)).where("forgone > spare").select("id", "pivot")
     linked = F.expr(f"100 * shared >= {percent} * either").alias("linked")
     measured = stored(distances(pairs, sets).select("*", linked), "distances")
     region = measured.unionByName(measured.select("pivot").distinct().selectExpr("pivot as id", "pivot", "1L as shared", "1L as either", "true as linked"))
