@@ -105,14 +105,19 @@ def outlines(docs: DataFrame, key: str, text: str, words: int, percent: int, las
 
 
 def element_sets(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """``id`` and ``elements``, 8 bytes each in rising order."""
+    """``id`` and ``elements``, the first 4 bytes of each in rising order.
+
+    So two sets of 300 elements seem to share one too many once in millions of pairs, which matters only right below the
+    limit.
+    """
     none = np.empty(0, np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in slices(batch.column(1)):
                 n = len(offsets) - 1
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, n), binary_rows(*ordered_sets(*ngrams(data, offsets, words), n, none))], names=["id", "elements"])
+                values, first = ordered_sets(*ngrams(data, offsets, words), n, none)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, n), binary_rows((values >> np.uint64(31)).astype(np.uint32), first)], names=["id", "elements"])
 
     return docs.select(key, text).mapInArrow(run, f"id {docs.schema[key].dataType.simpleString()}, elements binary")
 
@@ -124,7 +129,7 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             shared, either = [], []
             for x, y in zip(batch.column(2), batch.column(3)):
-                both = np.concatenate([np.frombuffer(value.as_buffer(), np.uint64) for value in (x, y)])
+                both = np.concatenate([np.frombuffer(value.as_buffer(), np.uint32) for value in (x, y)])
                 both.sort(kind="stable")  # merges the two runs
                 shared.append(np.count_nonzero(both[1:] == both[:-1]))
                 either.append(len(both) - shared[-1])
@@ -175,7 +180,7 @@ def within_regions(members: DataFrame, sets: DataFrame, percent: int, block: int
             for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 others = end - start - int(asking[start:end].sum())
                 if 0 < others < end - start:
-                    own = [np.frombuffer(value.as_buffer(), np.uint64) for value in table["elements"][start:end]]
+                    own = [np.frombuffer(value.as_buffer(), np.uint32) for value in table["elements"][start:end]]
                     label = np.where(linked[start : start + others], 0, np.arange(1, others + 1))
                     found += [(start + i, start + j) for i, j in join_region(own, others, label, alike) if ids[start + int(i)] != ids[start + int(j)]]
             if found:
@@ -183,13 +188,15 @@ def within_regions(members: DataFrame, sets: DataFrame, percent: int, block: int
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["id", "pivot"])
 
     members = members.withColumn("ring", F.expr(f"cast((either - shared) * 100 div (either * {100 - percent}) as int)"))
-    there = members.select("pivot", "ring", "id", "linked", F.lit(False).alias("asking"))
-    asking = members.where("not linked").select("pivot", F.explode(F.array(*(F.col("ring") + i for i in (-1, 0, 1)))).alias("ring"), "id", "linked", F.lit(True).alias("asking"))
-    both = there.unionByName(asking)
-    counts = both.groupBy("pivot", "ring").agg(*(F.floor(F.count_if(of) / block).cast("int").alias(name) for name, of in (("lows", F.col("asking")), ("highs", ~F.col("asking")))), F.count_if("asking").alias("n")).where("n > 0")
+    there = members.select("pivot", "ring", "id", "linked", F.lit(False).alias("asking"), F.lit(0).alias("step"))
+    asking = members.where("not linked").select("pivot", "ring", "id", "linked", F.lit(True).alias("asking"), F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("step"))
+    both = there.unionByName(asking).withColumn("ring", F.col("ring") + F.col("step"))
+    counts = both.groupBy("pivot", "ring").agg(F.count_if(F.col("asking")).alias("asked"), F.count_if(~F.col("asking")).alias("there"), F.count_if(F.col("step") != 0).alias("guests"))
+    counts = counts.where("asked > 0 and there > 0 and there + guests > 1")  # not a set alone with itself
+    counts = counts.select("pivot", "ring", *(F.expr(f"cast({n} div {block} as int)").alias(name) for n, name in (("asked", "lows"), ("there", "highs"))))
     own = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n) + 1).cast("int"))
     every = lambda n: F.sequence(F.lit(0), F.col(n))
-    dealt = both.join(counts.drop("n"), ["pivot", "ring"])
+    dealt = both.join(counts, ["pivot", "ring"])
     dealt = dealt.withColumn("low", F.explode(F.when(F.col("asking"), own("lows")).otherwise(every("lows"))))
     dealt = dealt.withColumn("high", F.explode(F.when(F.col("asking"), every("highs")).otherwise(own("highs"))))
     dealt = dealt.select(F.xxhash64("pivot", "ring", "low", "high").alias("place"), "id", "linked", "asking").join(sets, "id")
@@ -217,7 +224,7 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     last = spark.sparkContext.broadcast(frequent(docs, text, words))  # 8 MB at most
     outline = stored(outlines(docs, key, text, words, percent, last), "outlines")
     texts = outline.where("copy is not null").groupBy("copy").agg(F.min(F.struct("id", "first", "least")).alias("one"))
-    members = stored(texts.select("one.id", "one.least", F.explode("one.first").alias("element")), "elements")
+    members = texts.select("one.id", "one.least", F.explode("one.first").alias("element"))
     often, seldom = members.where("element < 0"), members.where("element >= 0")  # the highest bit marks frequent ones
     counts = often.groupBy("element").agg(F.count("*").alias("n"))
     seldom = seldom.withColumn("n", F.count("*").over(Window.partitionBy("element")))
@@ -226,7 +233,8 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     near = stored(near.where("shared >= least").select("id", "met", F.expr("(least - 1) div 2 as spare")), "near")
     members = members.join(near, "id")
 
-    sets = stored(element_sets(docs.join(near.select(F.col("id").alias(key)), key, "left_semi").dropDuplicates([key]), key, text, words), "sets")
+    sets = element_sets(docs.join(near.select(F.col("id").alias(key)), key, "left_semi"), key, text, words)
+    sets = stored(sets.dropDuplicates(["id"]), "sets")
 
     # The set that shares most with others, as the source of many copies does, is an element's pivot.
     pivots = members.groupBy("element").agg(F.max(F.struct("met", "id")).alias("best")).select("element", F.col("best.id").alias("pivot"))
