@@ -7,6 +7,7 @@ from rillet.functions.text import (
     null_text,
     strict_int,
     strict_long,
+    tidy_name,
     upper_text,
 )
 from rillet.functions.time import (
@@ -27,6 +28,7 @@ __all__ = [
     "null_text",
     "strict_int",
     "strict_long",
+    "tidy_name",
     "ts_to_micros",
     "tumbling_start_ms",
     "upper_text",

@@ -86,3 +86,8 @@ def null_text(col: Column | str) -> Column:
     """Value as text the way string concatenation prints it: null as ``null``."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c.cast("string"), F.lit("null"))
+
+
+def tidy_name(column: str) -> Column:
+    """An event's name in lower case, without the white space that some clients put around it."""
+    return F.lower(F.btrim(F.col(column), F.lit(" \t\r\n")))

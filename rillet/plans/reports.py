@@ -12,18 +12,13 @@ HOUR_MS = 3_600_000
 PAYMENT_TERM_MS = 900_000
 
 
-def event_name(column: str = "event_id") -> Column:
-    """An event's name in lower case, without the white space that some clients put around it."""
-    return F.lower(F.btrim(F.col(column), F.lit(" \t\r\n")))
-
-
 def payment_funnel(events: DataFrame, payments: DataFrame) -> DataFrame:
     """Carts, orders and successful payments per hour of event time and platform.
 
     A payment belongs to the platform of its session's first event (by id), which one partial aggregate finds; it is
     null where the session is unknown.  Repeated landings count once.
     """
-    steps = events.select("log_id", "time_stamp", F.col("source").alias("platform"), event_name().alias("step"))
+    steps = events.select("log_id", "time_stamp", F.col("source").alias("platform"), tidy_name().alias("step"))
     steps = steps.where(F.col("step").isin("addcart", "submitorder")).dropDuplicates(["log_id"])
     first = events.where("session_id IS NOT NULL").groupBy("guid", "session_id").agg(F.min(F.struct("log_id", "source")).alias("first"))
     paid = payments.where("status = 'success'").select("pay_id", "guid", "session_id", "time_stamp").dropDuplicates(["pay_id"])
@@ -48,7 +43,7 @@ def orders_without_payment(events: DataFrame, payments: DataFrame, term_ms: int
     near = paid.select("guid", "block", "last", none.alias("next")).unionByName(
         paid.select("guid", (F.col("block") - 1).alias("block"), none.alias("last"), F.col("first").alias("next")))
     near = near.groupBy("guid", "block").agg(F.max("last").alias("last"), F.min("next").alias("next"))
-    orders = events.where(event_name() == "submitorder").select("log_id", "guid", "session_id", "time_stamp").dropDuplicates(["log_id"])
+    orders = events.where(tidy_name() == "submitorder").select("log_id", "guid", "session_id", "time_stamp").dropDuplicates(["log_id"])
     known = orders.withColumn("block", block("time_stamp")).join(near, ["guid", "block"], "left")
     is_paid = (F.col("last") >= F.col("time_stamp")) | (F.col("next") <= F.col("time_stamp") + term_ms)
     return known.where(~F.coalesce(is_paid, F.lit(False))).select("log_id", "guid", "session_id", ms_to_ts("time_stamp").alias("order_time"))

@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions import java_split, ms_to_ts, utc_hour_bucket
 from rillet.operators import transforms
-from rillet.streaming import sinks, stateful
+from rillet.streaming import carry, sinks
 from rillet.streaming.runner import run, run_log
+from rillet.streaming.tables import commit
 
 
 def window_word_counts(lines: DataFrame, size: str = "5 seconds", delay: str = "0 seconds") -> DataFrame:
@@ -53,31 +54,27 @@ def run_to_parquet(df: DataFrame, out: str, checkpoint: str, partition_by: Seque
 
 
 def run_rolling(tallies: DataFrame, kind: str, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Running sum, minimum or minimum-by per word, one output row per input row."""
-    if kind == "sum":
-        res = stateful.running_sum_stream(tallies, "word", "tally_id", "count")
-    elif kind == "min":
-        res = stateful.running_min_stream(tallies, "word", "tally_id", "count", "arrival_ts")
-    elif kind == "min_by":
-        res = stateful.running_min_by_stream(tallies, "word", "tally_id", "count")
-    else:
-        raise ValueError(kind)
-    return run_to_parquet(res, out, checkpoint, every=every)
-
-
-def run_routed(tallies: DataFrame, even_dir: str, main_dir: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Route tally rows to an even and a main destination from one read per batch."""
+    """Running ``sum``, ``min`` or ``min_by`` per word, one row in the table ``rows`` under ``out`` per input row."""
+    schema = "tally_id long, word string, count long, arrival_ts timestamp" if kind == "sum" else "tally_id long, word string, count int, arrival_ts timestamp"
+    step = carry.rolling_step(kind, "word", "tally_id", "count", "arrival_ts")
+    tallies = tallies.withColumn("count", F.col("count").cast("long")) if kind == "sum" else tallies
+    return carry.run_carrying(tallies, "word", schema, step, out, checkpoint, every)
+
+
+def run_routed(tallies: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Route tally rows to the tables ``even`` and ``main`` under ``out`` from one read per batch."""
     tagged = transforms.tag_even(tallies.select("tally_id", "word", "count"), "count")
-    return run(tagged.writeStream.foreachBatch(sinks.routed_writer({"even": even_dir, "main": main_dir})), checkpoint, every)
+    return run(tagged.writeStream.foreachBatch(sinks.routed_writer(out, ["even", "main"])), checkpoint, every)
 
 
 def run_as_of_enrich(connected: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """As-of enrichment of events from the interleaved profile stream."""
+    """As-of enrichment of events from the interleaved profile stream, into the table ``rows`` under ``out``."""
     flat = connected.select(
         "side", "guid", "arrival_ts", F.col("event.log_id").alias("log_id"),
         F.col("profile.update_id").alias("update_id"), F.col("profile.age").alias("age"),
         F.col("profile.city").alias("city"))
-    return run_to_parquet(stateful.as_of_enrich_stream(flat), out, checkpoint, every=every)
+    schema = "guid long, arrival_ts timestamp, update_id long, age int, city string"
+    return carry.run_carrying(flat, "guid", schema, carry.as_of_step, out, checkpoint, every)
 
 
 def window_join_stream(events: DataFrame, payments: DataFrame, size: str = "20 seconds",
@@ -137,16 +134,13 @@ def merged_window_counts_stream(inputs: Sequence[DataFrame], size: str = "5 seco
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
 
 
-def run_rolling_text(lines: DataFrame, out: str, checkpoint: str, max_records_per_file: int = 1_000_000, every: str | None = None) -> StreamingQuery:
+def run_rolling_text(lines: DataFrame, out: str, checkpoint: str, max_bytes: int = 100 << 20, every: str | None = None) -> StreamingQuery:
     """Append lines to UTF-8 text files, rolling by time and size.
 
-    Each micro-batch (one ``every`` interval when run live) starts new
-    files, and ``max_records_per_file`` caps a file's size in rows (Spark has
-    no byte cap; choose it from the average line length, e.g. about 100 MiB).
-    Only files listed in the sink's commit log are visible to readers.
+    Each micro-batch (one ``every`` interval, say "30 seconds", when run live) starts new files, and so does each task
+    when its file has ``max_bytes``.  Only files listed in the sink's commit log are visible to readers.
     """
-    w = (lines.select("value").writeStream.format("text").option("path", out)
-         .option("maxRecordsPerFile", max_records_per_file))
+    w = sinks.number_files(lines, max_bytes).writeStream.format("text").partitionBy("file").option("path", out)
     return run(w, checkpoint, every)
 
 
@@ -164,7 +158,7 @@ def run_session_word_count(lines: DataFrame, out: str, checkpoint: str, silence_
         end = F.timestamp_micros(F.unix_micros("w.end") - 1)
         line = batch.select("guid", F.col("w.start").alias("session_start"), end.alias("session_end"), F.explode("lines").alias("line"))
         words = line.select("guid", "session_start", "session_end", F.explode(java_split("line", " ")).alias("word"))
-        sinks.write_batch(words.groupBy(*words.columns).agg(F.count("*").alias("count")), out, batch_id)
+        commit(out, batch_id, {"sessions": words.groupBy(*words.columns).agg(F.count("*").alias("count"))})
 
     return run(closed.writeStream.foreachBatch(write), checkpoint, every)
 
@@ -219,15 +213,14 @@ WHERE place = 1
 """
 
 
-def run_conformed(events: DataFrame, out: str, rejects: str, checkpoint: str,
+def run_conformed(events: DataFrame, out: str, checkpoint: str,
                   schema, exprs: dict, partition_by: Sequence[str] = (),
                   extra: dict | None = None, every: str | None = None) -> StreamingQuery:
     """Conform a stream to a required schema; quarantine rejected rows.
 
-    Accepted rows go to Parquet at ``out`` (optionally partitioned, e.g. by an
+    Accepted rows go to the table ``accepted`` under ``out`` (optionally partitioned, e.g. by an
     hourly ``bucket`` in ``extra``); rejected rows' ``log_id`` go to
-    ``rejects``.  Both come from one read of the source, and each micro-batch
-    has its own folder, which a repeated one replaces.
+    ``rejected``.  Both come from one read of the source and become visible together.
     """
     staged = events.withColumns(extra) if extra else events
     fields = {**exprs, **{k: F.col(k) for k in (extra or {})}}
@@ -236,8 +229,7 @@ def run_conformed(events: DataFrame, out: str, rejects: str, checkpoint: str,
         batch.persist()
         try:
             accepted, rejected = transforms.conform(batch, schema, fields, keep=["log_id"])
-            sinks.write_batch(accepted, out, batch_id, partition_by=partition_by)
-            sinks.write_batch(rejected, rejects, batch_id)
+            commit(out, batch_id, {"accepted": accepted, "rejected": rejected}, {"accepted": partition_by})
         finally:
             batch.unpersist()
 
@@ -275,21 +267,19 @@ def process_function_outputs(topic: DataFrame) -> DataFrame:
         "partition", "offset", "o.tag", "o.line", "o.id", "o.event")
 
 
-def run_process_function(topic: DataFrame, raw_dir: str, main_dir: str, rejects_dir: str,
-                         checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Tee raw lines, parse and key pairs, quarantine failures; idempotent per batch."""
-    writer = sinks.routed_writer({"raw": raw_dir, "main": main_dir, "rejected": rejects_dir})
+def run_process_function(topic: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Tee raw lines, parse and key pairs, quarantine failures: the tables ``raw``, ``main`` and ``rejected`` under ``out``."""
+    writer = sinks.routed_writer(out, ["raw", "main", "rejected"])
     return run_log(process_function_outputs(topic).writeStream.foreachBatch(writer), checkpoint, every)
 
 
-def run_event_ingest(topic: DataFrame, table_dir: str, rejects_dir: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def run_event_ingest(topic: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Ingest topic messages into a typed event table, quarantining bad lines.
 
     Valid lines become (partition, offset, guid, session_id, event_id,
     event_time), with a null event_time where it lies outside the years 1 to
-    9999, which a timestamp can't hold; invalid ones keep partition, offset and the raw value.  Each
-    micro-batch is written into its own folder with overwrite, so a replayed
-    batch replaces its earlier output: a restart neither loses nor repeats.
+    9999, which a timestamp can't hold; invalid ones keep partition, offset and the raw value.  They go to the
+    tables ``events`` and ``rejected`` under ``out``, together for each micro-batch and once.
     """
     from rillet.functions import decode_utf8
 
@@ -304,10 +294,8 @@ def run_event_ingest(topic: DataFrame, table_dir: str, rejects_dir: str, checkpo
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            sinks.write_batch(batch.filter(F.col("tag") == "valid").select(
-                "partition", "offset", "guid", "session_id", "event_id", "event_time"), table_dir, batch_id)
-            sinks.write_batch(batch.filter(F.col("tag") == "rejected").select(
-                "partition", "offset", "value"), rejects_dir, batch_id)
+            valid = batch.filter(F.col("tag") == "valid").select("partition", "offset", "guid", "session_id", "event_id", "event_time")
+            commit(out, batch_id, {"events": valid, "rejected": batch.filter(F.col("tag") == "rejected").select("partition", "offset", "value")})
         finally:
             batch.unpersist()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from rillet.functions.text import upper_text
 from rillet.functions.time import utc_hour_bucket
 from rillet.streaming.jobs import cogroup_stream
-from rillet.streaming.stateful import as_of_enrich_stream
+from rillet.streaming.carry import as_of_step
 
 
 def replay(spark, scratch, name, rows, schema):
@@ -43,11 +43,14 @@ def test_hour_bucket_when_clocks_go_back(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_as_of_enrichment_keeps_large_ids(spark, scratch):
+def test_as_of_enrichment_keeps_large_ids(spark):
     large, at = 2**53 + 1, datetime(2024, 3, 9, 12)
     rows = [("profile", 1, at, None, large, 30, "x"), ("event", 1, at, large, None, None, None), ("event", 2, at, large + 2, None, None, None)]
     schema = "side string, guid long, arrival_ts timestamp, log_id long, update_id long, age int, city string"
-    got = {(r.log_id, r.update_id, r.age) for r in drained(spark, scratch, as_of_enrich_stream(replay(spark, scratch, "connected", rows, schema)), "asof_large")}
+    batch = spark.createDataFrame(rows, schema)
+    enriched, carry = as_of_step(batch, batch.limit(0).select("guid", "arrival_ts", "update_id", "age", "city"))
+    got = {(r.log_id, r.update_id, r.age) for r in enriched.collect()}
+    assert [r.update_id for r in carry.collect()] == [large]
     assert got == {(large, large, 30), (large + 2, None, None)}
 
 

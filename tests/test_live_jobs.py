@@ -8,7 +8,7 @@ from rillet.operators.transforms import parse_records, rejected_lines
 from rillet.plans.events import DATA_RECORD, data_record_exprs
 from rillet.sources import message_log
 from rillet.streaming import jobs
-from rillet.streaming.sinks import read_batches
+from rillet.streaming.tables import read_committed
 
 
 def land(spark, path, ids):
@@ -36,9 +36,9 @@ def test_conformed_and_rejected_rows_make_up_the_input(spark, scratch):
     rows = [(1, 7, 1, "a", 5, {}), (2, 2**40, 1, "a", 5, {}), (3, 7, None, "a", 5, {}), (4, 7, 1, None, 5, {}), (4, 7, 1, None, 5, {}), (5, 7, 1, "b", 5, {"k": None})]
     spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in")
     stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
-    jobs.run_conformed(stream, f"{scratch}/out", f"{scratch}/rejects", f"{scratch}/state", DATA_RECORD, data_record_exprs())
-    assert sorted(r.eventId for r in read_batches(spark, f"{scratch}/out", DATA_RECORD).collect()) == ["a", "b"]
-    assert sorted(r.log_id for r in spark.read.parquet(f"{scratch}/rejects").collect()) == [2, 3, 4, 4]
+    jobs.run_conformed(stream, f"{scratch}/out", f"{scratch}/state", DATA_RECORD, data_record_exprs())
+    assert sorted(r.eventId for r in read_committed(spark, f"{scratch}/out", "accepted", DATA_RECORD).collect()) == ["a", "b"]
+    assert sorted(r.log_id for r in read_committed(spark, f"{scratch}/out", "rejected", "log_id long").collect()) == [2, 3, 4, 4]
 
 
 def test_rejected_lines_are_those_marked_invalid(spark):
