@@ -8,7 +8,9 @@ lengths, kept as bits of an integer, finds the combination that fills it best.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from typing import TYPE_CHECKING
 
@@ -154,15 +156,24 @@ def tokenize(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "
         model, known, ready = shared.value
         if not ready:
             ready.append(Tokenizer.from_str(model))
-            ready[0].encode_special_tokens = True  # their strings in a text are ordinary text
+            ready[0].encode_special_tokens = True  # words that become special strings in lower case are ordinary text
         words_of = ready[0]
+        special = {f" {mark['content']}".encode(): np.uint32(mark["id"]).tobytes() for mark in json.loads(model)["added_tokens"] if mark["special"]}
+        parts = re.compile(b"(%s)" % b"|".join(re.escape(mark[1:]) for mark in special)) if special else None
         last, lower = np.uint32(end).tobytes(), lower_table().tobytes()
         marks = {mark[0]: ids for mark, ids in encode_words(words_of, [b".", b",", b";", b":", b"!", b"?"])}
         for batch in batches:
             for low in range(0, len(batch), 256):
                 keys, texts = batch.slice(low, 256).columns
-                # The tokenizer folds case, and no token spans white space.
-                cut = [(text or b"").translate(lower).split() for text in texts.cast(pa.binary()).to_pylist()]
+                # The tokenizer folds case, and no token spans white space.  Special strings come before both.
+                cut = []
+                for text in texts.cast(pa.binary()).to_pylist():
+                    text = text or b""
+                    if parts and parts.search(text):
+                        cut.append([word for i, part in enumerate(parts.split(text)) for word in ([b" " + part] if i % 2 else part.translate(lower).split())])
+                    else:
+                        cut.append(text.translate(lower).split())
+                known.update(special)
                 words = set().union(*cut)
                 new = words.difference(known)
                 if len(known) + len(new) > 800_000:  # most words are rare: keep those in use

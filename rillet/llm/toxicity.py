@@ -152,8 +152,9 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id",
 
     These bounds hold for training alone.  Texts with a null key or label are left out.
     """
-    known = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label")).where(F.col("_label").isNotNull())
     usable = docs.where(learn & (F.octet_length(text) <= longest)).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    known = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label")).where(F.col("_label").isNotNull())
+    known = known.join(usable.select("_key"), "_key", "left_semi")  # labels of other rows have no say, not even by their number
     counts = dict(known.groupBy("_label").count().collect())
     chance = F.lit(0.0)
     for value, n in counts.items():  # about twice the wanted number go on to the exact cut

@@ -169,4 +169,5 @@ def resolve_revisits(records: DataFrame, capture: Column) -> DataFrame:
     """Add ``capture``, an id taken from each record, and ``refers_to_capture``, that of the record it refers to."""
     records = records.withColumn("capture", capture)
     held = records.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("capture").alias("refers_to_capture"))
-    return records.join(held, "refers_to", "left")
+    others = records.where("refers_to is null").withColumn("refers_to_capture", F.lit(None).cast(records.schema["capture"].dataType))
+    return records.where("refers_to is not null").join(held, "refers_to", "left").unionByName(others)

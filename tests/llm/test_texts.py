@@ -60,7 +60,6 @@ def test_packing_places_every_piece_once(spark, docs):
     path = f"{TOKENIZERS}/word_bpe_49k.json"
     rows = packing.pack_documents(docs, open(path).read(), capacity=256).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     want = set()
     for i, text in [*enumerate(TEXTS), (None, BASE)]:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -204,3 +203,13 @@ def test_toxicity_knows_unseen_inflections(spark):
     new = [(i, prose(30) + (f" grubbelo{endings[4 + i % 4 // 2]} " if i % 2 else " ") + prose(30)) for i in range(40)] + [(40, None)]
     got = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
     assert np.mean([(got[i] > 0.5) == i % 2 for i in range(40)]) >= 0.95 and 0 <= got[40] < 0.7
+
+
+def test_toxicity_ignores_labels_it_may_not_learn_from(spark):
+    """With more labels than the sample takes, other rows' labels must not even shift the sample."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choice(["good", "fine", "nice", "bad"] if i % 2 else ["vile", "awful", "bad"]) for _ in range(6)), i % 2) for i in range(3000)]
+    docs = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string").coalesce(1)
+    labels = lambda other: spark.createDataFrame([(i, other if i % 3 == 1 else toxic) for i, _, toxic in rows], "doc_id long, toxic int")
+    first, second = (toxicity.fit(docs, labels(other), F.col("doc_id") % 3 != 1, sample=100) for other in (0, 1))
+    assert (first.weights == second.weights).all() and first[1:] == second[1:]
