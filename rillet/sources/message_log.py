@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import (
     DataSource, DataSourceReader, DataSourceStreamReader, InputPartition,
 )
@@ -37,53 +38,73 @@ class OffsetRange(InputPartition):
     partition: int
     start: int
     end: int  # exclusive
+    files: tuple[str, ...]  # those that hold some of it
 
 
-def _ends(path: str) -> dict[tuple[str, int], int]:
-    """One past the largest offset of every (topic, partition).
+def store_log(log: DataFrame, path: str, segment_rows: int = 1_000_000) -> None:
+    """Append messages to the log at ``path`` in segments: files sorted by topic, partition and offset."""
+    place = ["topic", "partition", "offset"]
+    ordered = log.repartitionByRange(*place).sortWithinPartitions(*place)
+    ordered.write.mode("append").option("maxRecordsPerFile", segment_rows).parquet(path)
 
-    Row groups that hold one partition are answered by their file's footer;
-    only of the others are the positions read, a batch at a time.
+
+def _index(path: str) -> dict[tuple[str, int], list[tuple[int, int, str]]]:
+    """For every (topic, partition) the smallest and largest offset in each file that has it.
+
+    Row groups that hold one partition are answered by their file's footer, as most are in a log that
+    :func:`store_log` wrote; only of the others are the positions read, a batch at a time.
     """
     import pyarrow as pa
     import pyarrow.dataset as ds
 
-    ends: dict[tuple[str, int], int] = {}
+    index: dict[tuple[str, int], list[tuple[int, int, str]]] = {}
+    for file in ds.dataset(path, format="parquet").get_fragments():
+        mixed, found = [], {}
 
-    def add(topic, partition, offset):
-        ends[topic, int(partition)] = max(ends.get((topic, int(partition)), 0), int(offset) + 1)
+        def add(topic, partition, low, high):
+            before = found.get((topic, int(partition)), (low, high))
+            found[topic, int(partition)] = (min(before[0], low), max(before[1], high))
 
-    for file in ds.dataset(path, format="parquet").get_fragments():
-        mixed = []
         for group in file.row_groups:
             bounds = [(group.statistics or {}).get(name) for name in ("topic", "partition", "offset")]
             if all(bounds) and all(b["min"] == b["max"] for b in bounds[:2]):
-                add(*(b["max"] for b in bounds))
+                add(bounds[0]["min"], bounds[1]["min"], bounds[2]["min"], bounds[2]["max"])
             else:
                 mixed.append(group.id)
         if mixed:
             for batch in file.subset(row_group_ids=mixed).to_batches(columns=["topic", "partition", "offset"]):
-                last = pa.table(batch).group_by(["topic", "partition"]).aggregate([("offset", "max")])
+                last = pa.table(batch).group_by(["topic", "partition"]).aggregate([("offset", "min"), ("offset", "max")])
                 for row in last.to_pylist():
-                    add(row["topic"], row["partition"], row["offset_max"])
-    return ends
+                    add(row["topic"], row["partition"], row["offset_min"], row["offset_max"])
+        for key, (low, high) in found.items():
+            index.setdefault(key, []).append((low, high, file.path))
+    return index
+
+
+def _ends(index: dict) -> dict[tuple[str, int], int]:
+    """One past the largest offset of every (topic, partition)."""
+    return {key: max(high for _, high, _ in files) + 1 for key, files in index.items()}
 
 
-def _ranges(starts: dict, ends: dict, size: int) -> list[OffsetRange]:
+def _ranges(starts: dict, ends: dict, size: int, index: dict) -> list[OffsetRange]:
+    """Ranges of up to ``size`` offsets, each with the files that hold some of it."""
     out = []
     for (topic, part), end in sorted(ends.items()):
-        lo = starts.get((topic, part), 0)
-        for s in range(lo, end, size):
-            out.append(OffsetRange(topic, part, s, min(s + size, end)))
+        for low in range(starts.get((topic, part), 0), end, size):
+            high = min(low + size, end)
+            files = tuple(file for first, last, file in index.get((topic, part), []) if first < high and last >= low)
+            out.append(OffsetRange(topic, part, low, high, files))
     return out
 
 
 def _read_range(path: str, r: OffsetRange):
     import pyarrow.dataset as ds
 
+    if not r.files:
+        return
     f = ((ds.field("topic") == r.topic) & (ds.field("partition") == r.partition)
          & (ds.field("offset") >= r.start) & (ds.field("offset") < r.end))
-    t = ds.dataset(path, format="parquet").to_table(
+    t = ds.dataset(list(r.files), format="parquet", filesystem=ds.dataset(path, format="parquet").filesystem).to_table(
         columns=["topic", "partition", "offset", "key", "value"], filter=f)
     yield from t.sort_by("offset").to_batches()
 
@@ -120,8 +141,9 @@ class MessageLogReader(DataSourceReader):
         self.starting = options.get("startingOffsets")
 
     def partitions(self):
-        ends = _ends(self.path)
-        return _ranges(_starting(self.starting, ends), ends, self.size)
+        index = _index(self.path)
+        ends = _ends(index)
+        return _ranges(_starting(self.starting, ends), ends, self.size, index)
 
     def read(self, partition):
         yield from _read_range(self.path, partition)
@@ -136,15 +158,14 @@ class MessageLogStreamReader(DataSourceStreamReader):
         self.starting = options.get("startingOffsets", "latest")
 
     def initialOffset(self):
-        return _encode(_starting(self.starting, _ends(self.path)))
+        return _encode(_starting(self.starting, _ends(_index(self.path))))
 
     def latestOffset(self):
-        ends = _ends(self.path)
-        return _encode(ends)
+        return _encode(_ends(_index(self.path)))
 
     def partitions(self, start, end):
         s, e = _decode(start), _decode(end)
-        return [r for r in _ranges(s, e, self.size) if r.start < r.end]
+        return [r for r in _ranges(s, e, self.size, _index(self.path)) if r.start < r.end]
 
     def read(self, partition):
         yield from _read_range(self.path, partition)

@@ -286,7 +286,7 @@ def run_event_ingest(topic: DataFrame, out: str, checkpoint: str, every: str | N
     parsed = transforms.parse_event_lines(topic.select("partition", "offset", "value",
                                                        decode_utf8("value").alias("line")))
     in_range = F.col("time_stamp").between(-62135596800000, 253402300799999)
-    out = parsed.select(
+    typed = parsed.select(
         "partition", "offset", "value", "guid", "session_id", "event_id",
         F.when(in_range, ms_to_ts("time_stamp")).alias("event_time"),
         F.when(F.col("is_valid"), F.lit("valid")).otherwise(F.lit("rejected")).alias("tag"))
@@ -299,4 +299,4 @@ def run_event_ingest(topic: DataFrame, out: str, checkpoint: str, every: str | N
         finally:
             batch.unpersist()
 
-    return run_log(out.writeStream.foreachBatch(write), checkpoint, every)
+    return run_log(typed.writeStream.foreachBatch(write), checkpoint, every)

@@ -54,8 +54,22 @@ def test_message_log_reads_ranges_of_mixed_and_single_partitions(spark, scratch)
     log = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary")
     log.filter("partition < 2").coalesce(1).write.parquet(f"{scratch}/log")
     log.filter("partition = 2").coalesce(1).write.mode("append").parquet(f"{scratch}/log")
-    assert message_log._ends(f"{scratch}/log") == {("t", 0): 25, ("t", 1): 25, ("t", 2): 25}
+    assert message_log._ends(message_log._index(f"{scratch}/log")) == {("t", 0): 25, ("t", 1): 25, ("t", 2): 25}
     message_log.register(spark)
     read = spark.read.format("message_log").option("path", f"{scratch}/log").option("rangeSize", 10).load()
     assert sorted(map(tuple, read.collect())) == sorted(rows)
     assert read.select(F.spark_partition_id()).distinct().count() == 9
+
+
+def test_ranges_of_a_stored_log_open_only_their_own_segments(spark, scratch):
+    rows = [("t", p, o, None, f"{p}-{o}".encode()) for o in range(400) for p in (0, 1)]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary").repartition(4)
+    for low in (0, 200):
+        message_log.store_log(log.filter(F.col("offset").between(low, low + 199)), f"{scratch}/log", segment_rows=50)
+    index = message_log._index(f"{scratch}/log")
+    ranges = message_log._ranges({}, message_log._ends(index), 50, index)
+    assert len(ranges) == 16 and sum(map(len, index.values())) >= 16
+    assert all(1 <= len(r.files) <= 3 for r in ranges)
+    message_log.register(spark)
+    read = spark.read.format("message_log").option("path", f"{scratch}/log").option("rangeSize", 50).load()
+    assert sorted(map(tuple, read.collect())) == sorted(rows)
