@@ -148,17 +148,17 @@ def calibrate(x: np.ndarray, label: np.ndarray) -> tuple[float, float]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 1200, longest: int = 20_000, words: int = 8) -> Model:
-    """Train on labelled texts that meet ``learn``: at most ``sample`` of each label, of at most ``longest`` bytes.
+    """Train on labelled texts whose key meets ``learn``: at most ``sample`` of each label, of at most ``longest`` bytes.
 
     These bounds hold for training alone.  Texts with a null key or label are left out.
     """
-    usable = docs.where(learn & (F.octet_length(text) <= longest)).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    known = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label")).where(F.col("_label").isNotNull())
-    known = known.join(usable.select("_key"), "_key", "left_semi")  # labels of other rows have no say, not even by their number
+    known = labels.where(learn)  # labels of other rows have no say, not even by their number
+    known = known.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label")).where(F.col("_label").isNotNull())
+    usable = docs.where(F.octet_length(text) <= longest).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     counts = dict(known.groupBy("_label").count().collect())
     chance = F.lit(0.0)
     for value, n in counts.items():  # about twice the wanted number go on to the exact cut
-        chance = F.when(F.col("_label") == value, min(1.0, 4 * sample / n)).otherwise(chance)
+        chance = F.when(F.col("_label") == value, min(1.0, 2.5 * sample / n)).otherwise(chance)
     some = known.where(F.pmod(F.xxhash64("_key"), F.lit(1 << 20)) < chance * (1 << 20))
     joined = usable.join(some, "_key")
     taken = None
