@@ -30,8 +30,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that an earlier document has too; ``n_chars`` follows the text."""
+    """Cut passages of 50 words or more that an earlier document has too; ``n_chars``, if there, follows the text."""
     cut = passages.cut_passages(docs, passages.repeated_passages(docs))
+    if "n_chars" not in docs.columns:
+        return cut
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
