@@ -11,6 +11,7 @@ Words are runs of letters and digits in lower case; positions count words from 0
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,14 +23,14 @@ from pyspark.sql import functions as F
 
 from rillet._shipping import ship_package
 from rillet.llm.text import BASE, alphanumeric_table, lower_table, mix, shingles, slices, span_hashes, whole_groups, word_spans
-from rillet.session import run_dir, shared_dir
+from rillet.session import shared_dir
 
 SEED = 8  # what a seed adds to a chain, in words
 REACH = 3  # the second and third word of a loose seed are each picked from so many
 SHARE = 2  # of so many loose seeds one is kept, by its hash alone
 SHORT = 3  # words of so many bytes are only picked where there are no longer ones
-BLOCK = 128  # stretches of text to align are cut at multiples of so many words
-SLOTS = 28  # bits of a seed's hash that tell whether another document may have it
+BLOCK = 64  # stretches of text to align are cut at multiples of so many words
+SLOTS = 31  # bits of a seed's hash that tell whether another document may have it
 APART = 3  # words between the first and the last of a chain's loose seeds, at least
 EDIT = 6  # words that an edit within a passage may span
 
@@ -79,37 +80,67 @@ def seeds_of(column: pa.Array, least: int) -> Iterator[tuple[np.ndarray, np.ndar
         yield hashes[long], row + own[long], (at - first[own])[long]
 
 
-def slots(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """The last ``bits`` bits of mixed hashes."""
-    return (mix(hashes) & np.uint64((1 << bits) - 1)).astype(np.int64)
+def slots(hashes: np.ndarray) -> np.ndarray:
+    """The last ``SLOTS`` bits of mixed hashes."""
+    return (mix(hashes) & np.uint64((1 << SLOTS) - 1)).astype(np.int64)
 
 
 def shared_slots(docs: DataFrame, text: str, least: int) -> np.ndarray:
-    """A bit for each slot, set for all seeds that several documents have, and by chance for some others.
+    """A bit for every eight slots, set for all seeds that several documents have, and by chance for some others.
 
-    It spares most seeds the way through joins.  In very large tables most bits are set, which costs time alone.
+    It spares most seeds the way through joins.  In very large tables most bits are set, which costs time alone.  Slots
+    travel as sorted runs of their last 16 bits, and each range of them returns its own part of the 32 MB of bits.
     """
+    within = SLOTS - 7  # bits of a slot within its range, of which there are 128
 
     def list_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+
+        def send() -> pa.RecordBatch:
+            found = np.sort(np.concatenate(waiting))
+            waiting.clear()
+            found = found[np.concatenate([[True, True], found[2:] != found[:-2]])[: len(found)]]  # twice is enough
+            sizes = np.bincount(found >> 16, minlength=1 << SLOTS - 16).astype(np.uint32).reshape(128, -1)
+            low = np.split(found.astype(np.uint16), np.cumsum(sizes.sum(1))[:-1])
+            return pa.RecordBatch.from_arrays([pa.array(range(128), pa.int32()), pa.array([x.tobytes() for x in sizes], pa.binary()), pa.array([x.tobytes() for x in low], pa.binary())], names=["range", "sizes", "low"])
+
         for batch in batches:
             for hashes, own, _ in seeds_of(batch.column(0), least):
-                found = slots(hashes, 31)
+                found = slots(hashes)
                 order = np.lexsort((found, own))
                 found, own = found[order], own[order]
                 new = np.concatenate([[True], (found[1:] != found[:-1]) | (own[1:] != own[:-1])])[: len(own)]
-                yield pa.RecordBatch.from_arrays([pa.array(found[new].astype(np.int32))], names=["slot"])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                waiting.append(found[new].astype(np.int32))
+                if sum(map(len, waiting)) >= 1 << 22:
+                    yield send()
+        if waiting:
+            yield send()
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def part() -> pa.RecordBatch:
+            bits = np.packbits(several.reshape(-1, 8).any(1), bitorder="little")
+            return pa.RecordBatch.from_arrays([pa.array([now], pa.int32()), pa.array([zlib.compress(bits.tobytes(), 1)], pa.binary())], names=["range", "bits"])
+
+        now = None
         for batch in batches:
-            found = np.unique(batch.column(0).to_numpy() & np.int32((1 << SLOTS) - 1))
-            yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()], pa.binary())], names=["slots"])
-
-    several = docs.select(text).mapInArrow(list_slots, "slot int").groupBy("slot").count().where("count > 1").select("slot")
-    bits = np.zeros(1 << SLOTS - 3, np.uint8)
-    for row in several.mapInArrow(pack, "slots binary").toLocalIterator():
-        found = np.frombuffer(row.slots, np.int32)
-        np.bitwise_or.at(bits, found >> 3, (1 << (found & 7)).astype(np.uint8))
-    return bits
+            for number, sizes, low in zip(*(column.to_pylist() for column in batch.columns)):
+                if number != now:
+                    if now is not None:
+                        yield part()
+                    now, once, several = number, np.zeros(1 << within, bool), np.zeros(1 << within, bool)
+                sizes = np.frombuffer(sizes, np.uint32)
+                found = np.repeat(np.arange(len(sizes)) << 16, sizes) | np.frombuffer(low, np.uint16)
+                several[found[once[found]]] = True
+                several[found[1:][found[1:] == found[:-1]]] = True
+                once[found] = True
+        if now is not None:
+            yield part()
+
+    listed = docs.select(text).mapInArrow(list_slots, "range int, sizes binary, low binary")
+    bits = np.zeros((128, 1 << within - 6), np.uint8)
+    for row in listed.repartition("range").sortWithinPartitions("range").mapInArrow(mark, "range int, bits binary").toLocalIterator():
+        bits[row.range] = np.frombuffer(zlib.decompress(row.bits), np.uint8)
+    return bits.ravel()
 
 
 def seeds(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
@@ -120,7 +151,7 @@ def seeds(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for hashes, own, at in seeds_of(batch.column(1), least):
-                slot = slots(hashes, SLOTS)
+                slot = slots(hashes) >> 3
                 there = bits.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[there].view(np.int64)), batch.column(0).take(pa.array(own[there])), pa.array(at[there].astype(np.int32))], names=["seed", "id", "at"])
 
@@ -278,13 +309,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     that share a key should be one document.
     """
     ship_package()
-    spark = docs.sparkSession
-    shared_dir(spark)
-    path = run_dir(spark, "seeds")
-    seeds(docs, key, text, least).write.parquet(path)
-    found = spark.read.parquet(path)
-    shared = found.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    anchors = found.join(shared.select("seed", F.col("first.id").alias("source"), F.col("first.at").alias("source_at")), "seed").where("id <> source").withColumn("long", F.expr("seed % 2 <> 0"))
+    shared_dir(docs.sparkSession)
+    first = F.first(F.struct("id", "at")).over(Window.partitionBy("seed").orderBy("id", "at"))
+    found = seeds(docs, key, text, least).withColumn("first", first).where("id <> first.id")
+    anchors = found.selectExpr("id", "first.id as source", "at", "first.at as source_at", "seed % 2 <> 0 as long")
     chained = chain_seeds(anchors).checkpoint()
     wanted = chained.select("id", "low", "high").unionAll(chained.select("source", "source_low", "source_high"))
     cut = stretches(docs, wanted, key, text).checkpoint()
