@@ -200,10 +200,20 @@ def around(start: int, end: int) -> tuple[int, int]:
     return max(0, start // BLOCK - 1) * BLOCK, (end // BLOCK + 2) * BLOCK
 
 
+def pack_places(places: list[tuple[int, int, int]]) -> bytes:
+    """Rows of numbers as compressed differences; neighbouring seeds differ little."""
+    return zlib.compress(np.diff(np.array(places, np.int32), axis=0, prepend=np.int32(0)).T.tobytes(), 1)
+
+
+def unpack_places(data: bytes) -> np.ndarray:
+    """The columns of what ``pack_places`` was given."""
+    return np.frombuffer(zlib.decompress(data), np.int32).reshape(3, -1).cumsum(1)
+
+
 def chain_seeds(anchors: DataFrame) -> DataFrame:
     """Chains of each document with each source, those within the same blocks of words together, best first.
 
-    ``places`` has a chain's number and both places for each seed.
+    ``places`` has a chain's number and both places for each seed, packed.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +231,7 @@ def chain_seeds(anchors: DataFrame) -> DataFrame:
                         near[*around(own[one[0]], own[one[-1]]), *around(other[one[0]], other[one[-1]])].append(one)
                 for blocks, some in near.items():
                     places = [(number, own[i], other[i]) for number, one in enumerate(some) for i in one]
-                    out.append((low, *blocks, np.array(places, np.int32).tobytes()))
+                    out.append((low, *blocks, pack_places(places)))
             if out:
                 low, *columns, places = zip(*out)
                 yield pa.RecordBatch.from_arrays([*(pa.array(values[list(low)]) for values in (ids, sources)), *(pa.array(c, pa.int32()) for c in columns), pa.array(places, pa.binary())], names=["id", "source", "low", "high", "source_low", "source_high", "places"])
@@ -232,7 +242,11 @@ def chain_seeds(anchors: DataFrame) -> DataFrame:
 
 
 def stretches(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
-    """The word hashes (4 bytes each) of the stretches ``low`` to ``high`` that ``wanted`` lists for each ``id``."""
+    """``wanted`` (``id``, ``low``, ``high`` and others) with the hashes, 4 bytes each, of the words ``low`` to ``high``.
+
+    A text's rows are gathered to read it once; they are no more than it has seeds or pairs of blocks.
+    """
+    names = [name for name in wanted.columns if name != "id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,14 +255,14 @@ def stretches(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFr
                 words = (words >> np.uint64(32)).astype(np.uint32)
                 own = batch.column(2).slice(row, len(first) - 1)
                 at = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
-                low, high = (own.flatten().field(i) for i in (0, 1))
-                cut = [words[first[i] : first[i + 1]][a:b].tobytes() for i, a, b in zip(at.tolist(), low.to_pylist(), high.to_pylist())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(own)).take(pa.array(at)), low, high, pa.array(cut, pa.binary())], names=["id", "low", "high", "words"])
+                columns = dict(zip(names, own.flatten().flatten()))
+                cut = [words[first[i] : first[i + 1]][a:b].tobytes() for i, a, b in zip(at.tolist(), columns["low"].to_pylist(), columns["high"].to_pylist())]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(own)).take(pa.array(at)), *columns.values(), pa.array(cut, pa.binary())], names=["id", *names, "words"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    listed = wanted.groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("wanted"))  # no more than a text has pairs of blocks
+    listed = wanted.groupBy("id").agg(F.collect_list(F.struct(*names)).alias("wanted"))
     once = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    return once.join(listed, "id").select("id", "text", "wanted").mapInArrow(run, f"id {kind}, low int, high int, words binary")
+    kinds = ", ".join(f"{name} {wanted.schema[name].dataType.simpleString()}" for name in ["id", *names])
+    return once.join(listed, "id").select("id", "text", "wanted").mapInArrow(run, f"{kinds}, words binary")
 
 
 def extend(x: np.ndarray, y: np.ndarray) -> tuple[int, int, int]:
@@ -314,8 +328,6 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     found = seeds(docs, key, text, least).withColumn("first", first).where("id <> first.id")
     anchors = found.selectExpr("id", "first.id as source", "at", "first.at as source_at", "seed % 2 <> 0 as long")
     chained = chain_seeds(anchors).checkpoint()
-    wanted = chained.select("id", "low", "high").unionAll(chained.select("source", "source_low", "source_high"))
-    cut = stretches(docs, wanted, key, text).checkpoint()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -323,7 +335,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             out = []
             for i, (x, y, places) in enumerate(zip(batch["words"], batch["source_words"], batch["places"])):
                 x, y = (np.frombuffer(value.as_buffer(), np.uint32) for value in (x, y))
-                number, *at = np.frombuffer(places.as_buffer(), np.int32).reshape(-1, 3).T - np.array([[0], [low[i]], [other[i]]])
+                number, *at = unpack_places(places.as_buffer()) - np.array([[0], [low[i]], [other[i]]])
                 covered = np.zeros(len(x), bool)
                 for one in np.split(np.stack(at, 1), np.flatnonzero(np.diff(number)) + 1):
                     if covered[one[:, 0]].all():
@@ -338,8 +350,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(i)), start, end, batch["source"].take(pa.array(i)), source_start, source_end, matched], names=[key, "start", "end", "source_id", "source_start", "source_end", "matched"])
 
     kind = docs.schema[key].dataType.simpleString()
-    sources = cut.select(F.col("id").alias("source"), F.col("low").alias("source_low"), F.col("high").alias("source_high"), F.col("words").alias("source_words"))
-    both = chained.join(cut, ["id", "low", "high"]).join(sources, ["source", "source_low", "source_high"])
+    sources = chained.selectExpr("source as id", "source_low as low", "source_high as high").distinct()
+    sources = stretches(docs, sources, key, text).toDF("source", "source_low", "source_high", "source_words")
+    both = stretches(docs, chained, key, text).join(sources, ["source", "source_low", "source_high"])
     aligned = both.mapInArrow(run, f"{key} {kind}, start int, end int, source_id {kind}, source_start int, source_end int, matched int")
     before = Window.partitionBy(key, "source_id").orderBy("start", F.desc("end"), F.desc("matched"), "source_start").rowsBetween(Window.unboundedPreceding, -1)
     return aligned.withColumn("_reach", F.max("end").over(before)).where("_reach is null or _reach < end").drop("_reach")  # the others lie within one
