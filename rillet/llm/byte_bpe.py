@@ -56,6 +56,7 @@ class PerfectHash:
                     free = iter(np.flatnonzero(slot_key < 0).tolist())
                     slots = next(free)
                 self.seeds[b] = -1 - slots
+                members = members[0]
             else:
                 break
             slot_key[slots] = members
