@@ -1,6 +1,8 @@
-"""Column expressions shared by the operators (all JVM-side, no Python UDFs)."""
+"""Column expressions shared by the operators."""
 
 from rillet.functions.text import (
+    clean_name,
+    compatible,
     decode_utf8,
     field,
     java_split,
@@ -20,6 +22,8 @@ from rillet.functions.time import (
 )
 
 __all__ = [
+    "clean_name",
+    "compatible",
     "decode_utf8",
     "epoch_block",
     "field",

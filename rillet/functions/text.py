@@ -1,10 +1,14 @@
 """Text expressions: splitting, decoding, strict number parsing, printing.
 
-Everything here builds a ``Column`` so it stays inside whole-stage codegen.
+Everything here builds a ``Column``.  All but the compatibility form, which Spark has no function for, stay inside
+whole-stage codegen.
 """
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,3 +95,23 @@ def null_text(col: Column | str) -> Column:
 def tidy_name(column: str) -> Column:
     """An event's name in lower case, without the white space that some clients put around it."""
     return F.lower(F.btrim(F.col(column), F.lit(" \t\r\n")))
+
+
+# Unicode property White_Space, and the zero-width space.
+BLANKS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000\u200b"
+
+
+def compatible(column: str) -> Column:
+    """Text in Unicode form NFKC, where full-width letters and ligatures are plain ones."""
+
+    @F.arrow_udf("string")
+    def nfkc(values: pa.Array) -> pa.Array:
+        distinct = values.dictionary_encode()  # names repeat; Arrow's own function leaves marks apart from letters
+        return pa.array([normalize("NFKC", name) for name in distinct.dictionary.to_pylist()], pa.string()).take(distinct.indices)
+
+    return nfkc(F.col(column))
+
+
+def clean_name(column: str) -> Column:
+    """A name as people mean it: form NFKC, no blanks around it, A-Z in lower case."""
+    return F.translate(F.btrim(compatible(column), F.lit(BLANKS)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -88,11 +88,6 @@ def parse_records(topic: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(topic: DataFrame) -> DataFrame:
-    """The messages that :func:`parse_records` marks invalid, with their whole line."""
-    return parse_event_lines(decoded_messages(topic)).filter(~F.col("is_valid")).select("partition", "offset", "line")
-
-
 def event_time_from_field(topic: DataFrame, index: int = 3) -> DataFrame:
     """Event time from comma-separated field ``index`` (epoch ms, strict integer)."""
     ms = strict_long(field(java_split(decode_utf8("value"), ","), index))
@@ -100,6 +95,25 @@ def event_time_from_field(topic: DataFrame, index: int = 3) -> DataFrame:
     return topic.select("partition", "offset", F.when(in_range, ms_to_ts(ms)).alias("event_time"))
 
 
+def fields_of(df: DataFrame, schema: StructType, exprs: Mapping[str, Column], keep: Sequence[str] = ()) -> tuple[DataFrame, Column]:
+    """``df`` with the fields of ``schema``, not yet cast, and the condition that all required ones are filled."""
+    staged = df.select(*keep, *[exprs[f.name].alias(f.name) for f in schema.fields])
+    filled = F.lit(True)
+    for f in schema.fields:
+        if not f.nullable:
+            filled = filled & F.col(f.name).isNotNull()
+    return staged, filled
+
+
+def cast_fields(staged: DataFrame, schema: StructType) -> DataFrame:
+    """Only the fields of ``schema``, in its types; those that have them already stay as they are."""
+    have = {f.name: f.dataType.simpleString() for f in staged.schema.fields}
+    return staged.select(*[
+        F.col(f.name) if have[f.name] == f.dataType.simpleString() else F.col(f.name).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])
+
+
 def conform(
     df: DataFrame,
     schema: StructType,
@@ -113,23 +127,8 @@ def conform(
     the schema marks non-nullable comes out null.  Returns (accepted, rejected);
     rejected rows carry the ``keep`` columns for tracing.
     """
-    names = [f.name for f in schema.fields]
-    staged = df.select(*keep, *[exprs[n].alias(n) for n in names])
-    ok = F.lit(True)
-    for f in schema.fields:
-        if not f.nullable:
-            ok = ok & F.col(f.name).isNotNull()
-    have = {f.name: f.dataType for f in staged.schema.fields}
-
-    def fit(f):
-        # nullability is enforced by the filter above; only differing types are cast
-        if have[f.name].simpleString() == f.dataType.simpleString():
-            return F.col(f.name)
-        return F.col(f.name).cast(f.dataType).alias(f.name)
-
-    accepted = staged.filter(ok).select(*[fit(f) for f in schema.fields])
-    rejected = staged.filter(~ok).select(*keep)
-    return accepted, rejected
+    staged, filled = fields_of(df, schema, exprs, keep)
+    return cast_fields(staged.filter(filled), schema), staged.filter(~filled).select(*keep)
 
 
 def encode_lines(

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, IntegerType
 
-from rillet.functions import utc_hour_bucket
+from rillet.functions import clean_name, utc_hour_bucket
 from rillet.operators import combine, transforms, windows
 from rillet.operators.dedupe import distinct_events
 from rillet.session import run_dir
-from rillet.sources import read_table
+from rillet.sources import read_table, write_split
 
 EVENT_COLUMNS = ["log_id", "guid", "session_id", "event_id", "time_stamp", "event_info", "source", "arrival_ts"]
+DAY_US, MINUTE_US = 86_400_000_000, 60_000_000
 PLATFORMS = ["android", "ios", "web", "mini"]
 
 # The data-record schema archived events must fit: every field required.
@@ -36,17 +37,6 @@ def data_record_exprs() -> dict:
     }
 
 
-def conform_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted data records, rejected log_ids) for event_log rows."""
-    return transforms.conform(events, DATA_RECORD, data_record_exprs(), keep=["log_id"])
-
-
-def store_rejects(accepted: DataFrame, rejected: DataFrame, path: str) -> DataFrame:
-    """Write ``rejected`` to Parquet at ``path`` and return ``accepted``."""
-    rejected.write.parquet(path)
-    return accepted
-
-
 def map_rows(spark: SparkSession, root: str) -> DataFrame:
     """Upper-case every event name, one row out per row in."""
     ev = read_table(spark, root, "event_log")
@@ -79,8 +69,28 @@ def connect_streams(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Events conformed to the data-record schema; the others' ids go to a table of their own."""
-    return store_rejects(*conform_events(read_table(spark, root, "event_log")), run_dir(spark, "rejected-events"))
+    """Events conformed to the data-record schema; the others are stored apart from them."""
+    staged, filled = transforms.fields_of(read_table(spark, root, "event_log"), DATA_RECORD, data_record_exprs(), keep=["log_id"])
+    accepted, _ = write_split(staged, filled, run_dir(spark, "conformed-events"))
+    return transforms.cast_fields(accepted, DATA_RECORD)
+
+
+def clean_events(events: DataFrame) -> tuple[DataFrame, Column]:
+    """Each event once, with ``event``, ``event_time`` and ``clock_mended``, and the condition that it is usable.
+
+    A device's clock counts if it is at most 24 hours behind the arrival and 1 minute ahead of it; else the arrival does.
+    """
+    named = distinct_events(events.select(*EVENT_COLUMNS)).withColumn("event", clean_name("event_id"))
+    arrival = F.unix_micros("arrival_ts")
+    right = F.coalesce(F.col("time_stamp").between(F.ceil((arrival - DAY_US) / 1000), F.floor((arrival + MINUTE_US) / 1000)), F.lit(False))
+    timed = named.withColumn("event_time", F.when(right, F.timestamp_millis("time_stamp")).otherwise(F.col("arrival_ts"))).withColumn("clock_mended", ~right)
+    return timed, F.length("event").between(1, 64)
+
+
+def clean_event_table(spark: SparkSession, root: str) -> DataFrame:
+    """The events that reports read: each once, with tidy names and mended clocks; unusable ones are stored apart, unchanged."""
+    accepted, _ = write_split(*clean_events(read_table(spark, root, "event_log")), run_dir(spark, "clean-events"))
+    return accepted.select("log_id", "guid", "session_id", "event", "event_time", "clock_mended", "event_info", "source", "arrival_ts")
 
 
 def encode_messages(spark: SparkSession, root: str) -> DataFrame:

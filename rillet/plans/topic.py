@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.functions import decode_utf8
 from rillet.operators import transforms
 from rillet.operators.dedupe import collapse_retries
 from rillet.session import run_dir
-from rillet.sources import read_table
+from rillet.sources import read_table, write_split
 
 
 def source_kafka(spark: SparkSession, root: str) -> DataFrame:
@@ -18,10 +19,11 @@ def source_kafka(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_records(spark: SparkSession, root: str) -> DataFrame:
-    """Typed event columns and a validity flag for every message; rejected lines also go to a table of their own."""
-    topic = read_table(spark, root, "topic_records")
-    transforms.rejected_lines(topic).write.parquet(run_dir(spark, "rejected-lines"))
-    return transforms.parse_records(topic)
+    """Typed event columns and a validity flag for every message; rejected ones are stored apart, with their line."""
+    parsed = transforms.parse_event_lines(transforms.decoded_messages(read_table(spark, root, "topic_records")))
+    kept = parsed.withColumn("line", F.when(~F.col("is_valid"), F.col("line")))
+    accepted, rejected = write_split(kept, F.col("is_valid"), run_dir(spark, "parsed-lines"))
+    return accepted.unionAll(rejected).drop("line")
 
 
 def keyed_process(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Sources: stored tables, text folders, message logs and user-defined readers."""
 
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, write_split
 
-__all__ = ["read_table"]
+__all__ = ["read_table", "write_split"]

@@ -4,9 +4,9 @@ import time
 
 from pyspark.sql import functions as F
 
-from rillet.operators.transforms import parse_records, rejected_lines
+from rillet.operators.transforms import decoded_messages, parse_event_lines, parse_records
 from rillet.plans.events import DATA_RECORD, data_record_exprs
-from rillet.sources import message_log
+from rillet.sources import message_log, write_split
 from rillet.streaming import jobs
 from rillet.streaming.tables import read_committed
 
@@ -41,10 +41,12 @@ def test_conformed_and_rejected_rows_make_up_the_input(spark, scratch):
     assert sorted(r.log_id for r in read_committed(spark, f"{scratch}/out", "rejected", "log_id long").collect()) == [2, 3, 4, 4]
 
 
-def test_rejected_lines_are_those_marked_invalid(spark):
+def test_rejected_lines_are_those_marked_invalid(spark, scratch):
     values = [b"1,2,view,3", b"1,2,view", b"", b"x,2,view,3", b"1,2,,3,more", None]
     topic = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value binary")
-    rejected = {r.offset: r.line for r in rejected_lines(topic).collect()}
+    accepted, others = write_split(parse_event_lines(decoded_messages(topic)), F.col("is_valid"), f"{scratch}/parsed")
+    rejected = {r.offset: r.line for r in others.collect()}
+    assert {r.offset for r in accepted.collect()} == {0, 4}
     assert rejected == {1: "1,2,view", 2: "", 3: "x,2,view,3", 5: None}
     assert {r.offset for r in parse_records(topic).filter("is_valid").collect()} == {0, 4}
 
