@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rillet._shipping import ship_package
 from rillet.llm.text import alphanumeric_table, lower_table, slices, word_spans
@@ -178,7 +179,6 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     """
     ship_package()
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))  # one table of fixed size
-    kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, scale, shift = shared.value
@@ -192,4 +192,4 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                 odds = 1 / (1 + np.exp(-np.clip(scale * peak + shift, -30, 30)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(peak)), pa.array(odds)], names=[key, "score"])
 
-    return docs.select(key, text).mapInArrow(run, f"{key} {kind}, score double")
+    return docs.select(key, text).mapInArrow(run, StructType([StructField(key, docs.schema[key].dataType), StructField("score", DoubleType())]))

@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -58,3 +59,17 @@ def test_empty_tables(spark, tables, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{tables}/{name}.parquet").limit(0).write.parquet(os.path.join(tmp_path, f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_rows_without_an_id_and_repeated_ids(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    nameless = docs.where("doc_id IN (0, 4, 5, 101, 103)").withColumn("doc_id", F.lit(None).cast("long"))
+    kept = corpus_pipeline.drop_toxic(spark, docs.unionAll(nameless), tables)
+    assert kept.where("doc_id IS NULL").count() == 3
+    texts = {r.doc_id: r.text for r in docs.where("doc_id < 10").collect()}
+    some = docs.where("doc_id IN (4, 8)").unionAll(docs.where("doc_id IN (4, 8)")).unionAll(nameless.where("text IS NOT NULL"))
+    once = corpus_pipeline.drop_near_duplicates(spark, some, tables)
+    named = [r for r in once.collect() if r.text in texts.values()]
+    assert once.columns == docs.columns and sorted((r.doc_id or -1, r.text) for r in named) == sorted([(4, texts[4]), (8, texts[8]), (-1, texts[0]), (-1, texts[5])])
+    cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, once.where(F.col("text").isin(texts[4], texts[5])), tables).collect()}
+    assert cut[4] == texts[4] and len(cut[None].split()) in range(95, 103)
