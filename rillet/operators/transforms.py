@@ -23,6 +23,7 @@ from rillet.functions import (
     strict_long,
     upper_text,
 )
+from rillet.functions.text import _regex_quote
 
 # Valid epoch-millisecond range of a Spark timestamp (years 0001 to 9999).
 _MIN_TS_MS = -62135596800000
@@ -51,6 +52,12 @@ def tokens(
     )
 
 
+def line_fields(lines: DataFrame, names: Sequence[str], keep: Sequence[str] = (), sep: str = ",", line: str = "line") -> DataFrame:
+    """Fields of each line by position, as text; an empty field is null, and the last one takes all that is left."""
+    parts = F.split(line, _regex_quote(sep), len(names))
+    return lines.select(*keep, *[F.when(field(parts, i) != "", field(parts, i)).alias(name) for i, name in enumerate(names)])
+
+
 def decoded_messages(topic: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Message values decoded as UTF-8 (invalid bytes become U+FFFD) as ``line``."""
     return topic.select(*keep, decode_utf8("value").alias("line"))

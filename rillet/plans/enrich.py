@@ -124,31 +124,3 @@ SELECT make_timestamp((time_stamp - (time_stamp % 3600000 + 3600000) % 3600000)
        cur.city AS city, count(*) AS events, count(DISTINCT guid) AS users
 FROM x WHERE side = 1 GROUP BY ALL
 """
-
-
-def enrich_event_lines(event_lines: DataFrame, profile_lines: DataFrame) -> DataFrame:
-    """Parse event and profile lines, enrich as of arrival, print output lines.
-
-    ``event_lines``: ``log_id``, ``arrival_ts``, ``line`` = ``guid,event_id``
-    (the event id is everything after the first comma).  ``profile_lines``:
-    ``update_id``, ``arrival_ts``, ``line`` = ``guid,age,city`` (the city is
-    everything after the second comma).  Fields are
-    taken by position and an empty field is null.  Output: ``log_id`` and
-    ``line`` = guid, event_id, age, city joined by commas, nulls as ``null``.
-    """
-    from rillet.functions import field, null_text
-
-    def nz(c):
-        return F.when(c != "", c)
-
-    ev_parts = F.split(F.col("line"), ",", 2)
-    events = event_lines.select(
-        "log_id", "arrival_ts", nz(field(ev_parts, 0)).cast("bigint").alias("guid"),
-        nz(field(ev_parts, 1)).alias("event_id"))
-    pr_parts = F.split(F.col("line"), ",", 3)
-    profiles = profile_lines.select(
-        "update_id", "arrival_ts", nz(field(pr_parts, 0)).cast("bigint").alias("guid"),
-        nz(field(pr_parts, 1)).alias("age"), nz(field(pr_parts, 2)).alias("city"))
-    enriched = enrich_events_as_of(events, profiles, ["log_id", "guid", "event_id"])
-    text = F.concat_ws(",", *[null_text(c) for c in ["guid", "event_id", "age", "city"]])
-    return enriched.select("log_id", text.alias("line"))

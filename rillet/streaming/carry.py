@@ -86,12 +86,16 @@ def rolling_step(kind: str, key: str, order_by: str, value: str, time: str) -> C
     return step
 
 
-def as_of_step(batch: DataFrame, carries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Events of a connected stream with the profile known at their arrival; a carry is a user's latest profile."""
+def as_of_step(*event_cols: str) -> Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]:
+    """A step for events of a connected stream with the profile known at their arrival; a carry is a user's latest profile."""
     profile = ["guid", "arrival_ts", "update_id", "age", "city"]
-    events = batch.where("side = 'event'").select("log_id", "guid", "arrival_ts")
-    updates = batch.where("side = 'profile'").select(*profile).unionByName(carries)
-    rows = joins.enrich_as_of(
-        events, updates, key="guid", time="arrival_ts", update_order="update_id", event_cols=["log_id", "guid"], attr_cols=["age", "city"])
-    last = F.max_by(F.struct(*profile), F.struct("arrival_ts", "update_id")).alias("last")
-    return rows, updates.groupBy("guid").agg(last).select("last.*")
+
+    def step(batch: DataFrame, carries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        events = batch.where("side = 'event'").select(*dict.fromkeys([*event_cols, "guid", "arrival_ts"]))
+        updates = batch.where("side = 'profile'").select(*profile).unionByName(carries)
+        rows = joins.enrich_as_of(
+            events, updates, key="guid", time="arrival_ts", update_order="update_id", event_cols=event_cols, attr_cols=["age", "city"])
+        last = F.max_by(F.struct(*profile), F.struct("arrival_ts", "update_id")).alias("last")
+        return rows, updates.groupBy("guid").agg(last).select("last.*")
+
+    return step

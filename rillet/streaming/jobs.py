@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.functions import java_split, ms_to_ts, utc_hour_bucket
+from rillet.functions import java_split, ms_to_ts, null_text, utc_hour_bucket
 from rillet.operators import transforms
 from rillet.streaming import carry, sinks
 from rillet.streaming.runner import run, run_log
@@ -74,7 +74,25 @@ def run_as_of_enrich(connected: DataFrame, out: str, checkpoint: str, every: str
         F.col("profile.update_id").alias("update_id"), F.col("profile.age").alias("age"),
         F.col("profile.city").alias("city"))
     schema = "guid long, arrival_ts timestamp, update_id long, age int, city string"
-    return carry.run_carrying(flat, "guid", schema, carry.as_of_step, out, checkpoint, every)
+    return carry.run_carrying(flat, "guid", schema, carry.as_of_step("log_id", "guid"), out, checkpoint, every)
+
+
+def run_enrich_lines(event_lines: DataFrame, profile_lines: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Parse two streams of lines, and print each event with the profile known at its arrival to the table ``rows`` under ``out``.
+
+    Event lines are ``guid,event_id`` with a ``log_id``, profile lines ``guid,age,city`` with an ``update_id``; both have
+    an ``arrival_ts``.  What is printed is guid, event_id, age and city joined by commas, nulls as ``null``.
+    """
+    events = transforms.line_fields(event_lines, ["guid", "event_id"], keep=["log_id", "arrival_ts"]).withColumn("side", F.lit("event"))
+    profiles = transforms.line_fields(profile_lines, ["guid", "age", "city"], keep=["update_id", "arrival_ts"]).withColumn("side", F.lit("profile"))
+    both = events.unionByName(profiles, allowMissingColumns=True).withColumn("guid", F.col("guid").try_cast("bigint"))
+    enrich = carry.as_of_step("log_id", "guid", "event_id")
+
+    def step(batch: DataFrame, carries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows, known = enrich(batch, carries)
+        return rows.select("log_id", F.concat_ws(",", *map(null_text, ["guid", "event_id", "age", "city"])).alias("line")), known
+
+    return carry.run_carrying(both, "guid", "guid long, arrival_ts timestamp, update_id long, age string, city string", step, out, checkpoint, every)
 
 
 def window_join_stream(events: DataFrame, payments: DataFrame, size: str = "20 seconds",
