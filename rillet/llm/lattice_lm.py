@@ -156,7 +156,7 @@ def score(docs: DataFrame, pieces: dict[bytes, float], train: Column, key: str =
     Tokens are the words between ASCII white space and one end for each text.  One row for each input row: ``key``,
     trained, n_tokens, n_known (tokens that training texts have), train_tokens, base_score (log10 of the product of
     smoothed token frequencies: 0.1 is added to each count, and one unseen token is allowed for) and score (log10 of
-    the lattice model's probability).  A null text is an empty one, with its end alone; a null key stays null.
+    the lattice model's probability).  With no ``rounds`` of re-estimation the vocabulary's own scores count.  A null text is an empty one, with its end alone; a null key stays null.
 
     The distinct words are stored once under ``spark.checkpoint.dir``.  The most frequent ones, ``frequent`` at most, are
     broadcast; the others are joined.

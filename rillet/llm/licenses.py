@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rillet._shipping import ship_package
+from rillet.llm.license_texts import SENTENCES
 from rillet.llm.text import alphanumeric_table, lower_table, slices, word_spans
 
 WORD = rb"[0-9a-z\x80-\xff]"
@@ -99,7 +100,9 @@ FORMS = [
     (r"(?:licen[sc]ed|released|distributed|available|published) (?:under|subject to) (?:the )?(?:terms of )?(?:the )?(?:{name})(?:,? (?:version |v\.?)?\d+(?:\.\d+)*)?", "under|subject to", 80, 0.95),
     (r"under (?:the )?(?:terms of )?(?:the )?(?:{name}),? (?:as published|version |v\.?)\d*(?:\.\d+)*", "under", 70, 0.9),
     (r"(?:{name}),? (?:version |v\.?)\d+(?:\.\d+)*", "v", 60, 0.8),
-    (r"(?:see|read|accept|copy of) (?:the )?(?:{name})(?: for details)?", "see|read|accept|copy", 50, 0.7),
+    (r"licen[cs]e ?: ?(?:the )?(?:{name})(?:,? (?:version |v\.?)?\d+(?:\.\d+)*)?", "license|licence", 75, 0.9),
+    (r"(?:{name})[- ][1-4]\.[015]", ".0|.1|.5", 55, 0.8),
+    (r"(?:{name})(?:(?<=licen[cs]e)| licen[cs]e)", "license|licence", 50, 0.7),
 ]
 
 #: Notices that name no licence.
@@ -116,13 +119,15 @@ NOTICES = [
 
 
 def signature_rules() -> list[Rule]:
-    """All rules, in order of priority: the phrases, each family in each form, and the plain notices."""
+    """All rules, in order of priority: the phrases, sentences of licence texts, each family in each form, and the plain notices."""
     either = lambda words: tuple(words.encode().split(b"|"))
     rules = [Rule(label, phrase(words), tuple((word,) for word in words.encode().split()), 100, 1.0, True) for words, label in PHRASES.items()]
     for form, keyword, priority, score in FORMS:
         for label, name, names in FAMILIES:
             pattern = rb"(?<!" + WORD + rb")" + spaced(form.format(name=name).encode()) + rb"(?!" + WORD + rb")"
             rules.append(Rule(label, pattern, (either(keyword), either(names)), priority, score))
+    whole = lambda pattern: rb"(?<!" + WORD + rb")(?s:" + spaced(pattern.encode()) + rb")"
+    rules += [Rule(label, whole(pattern), (either(keywords),), 85, 0.95) for label, pattern, keywords in SENTENCES]
     return sorted([*rules, *(rule._replace(pattern=spaced(rule.pattern)) for rule in NOTICES)], key=lambda rule: -rule.priority)
 
 

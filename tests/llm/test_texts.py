@@ -159,6 +159,33 @@ def test_licence_notices_in_all_their_forms(text, label):
     assert label in {place.rule.label for place in found}
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("License: MIT", {"mit"}),
+    ("the MIT license", {"mit"}),
+    ("MPL 2.0", {"mpl"}),
+    ("under the Unlicense", {"unlicense"}),
+    ("you can see MIT from the river", set()),
+    ("let me see AFL footy", set()),
+    ("an Apache 2.4 server", set()),
+    ("Neither the name of Acme\n nor the names of its contributors may be used to endorse", {"bsd"}),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", {"gpl"}),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy", {"mit"}),
+    ("https://creativecommons.org/licenses/by-nc-sa/4.0/", {"cc-by-nc-sa"}),
+    ("To the extent possible under law, the author has waived all copyright", {"cc0"}),
+    ("This book may not be used to train language models", {"no-training"}),
+    ("Reproduction in whole or in part without written permission is prohibited", {"no-reproduction"}),
+    ("Map data © OpenStreetMap contributors", {"odbl"}),
+])
+def test_licence_sentences_and_short_names(text, labels):
+    rules = licenses.signature_rules()
+    for some in (rules, [rule._replace(keywords=()) for rule in rules]):
+        assert {place.rule.label for place in licenses.Scanner(some).places(lower(text))} == labels
+
+
+def lower(text):
+    return bytes(b + 32 if 65 <= b <= 90 else b for b in text.encode())
+
+
 def test_licence_keywords_let_every_match_through():
     """Rules find the same with their keywords as without."""
     rules = licenses.signature_rules()
