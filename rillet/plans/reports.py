@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.functions import decode_utf8, epoch_block, field, java_split, ms_to_ts, strict_long, tumbling_start_ms, utc_hour_start
+from rillet.functions import decode_utf8, epoch_block, field, java_split, ms_to_ts, strict_long, tidy_name, tumbling_start_ms, utc_hour_start
 from rillet.sources import read_table
 
 HOUR_MS = 3_600_000
@@ -18,7 +18,7 @@ def payment_funnel(events: DataFrame, payments: DataFrame) -> DataFrame:
     A payment belongs to the platform of its session's first event (by id), which one partial aggregate finds; it is
     null where the session is unknown.  Repeated landings count once.
     """
-    steps = events.select("log_id", "time_stamp", F.col("source").alias("platform"), tidy_name().alias("step"))
+    steps = events.select("log_id", "time_stamp", F.col("source").alias("platform"), tidy_name("event_id").alias("step"))
     steps = steps.where(F.col("step").isin("addcart", "submitorder")).dropDuplicates(["log_id"])
     first = events.where("session_id IS NOT NULL").groupBy("guid", "session_id").agg(F.min(F.struct("log_id", "source")).alias("first"))
     paid = payments.where("status = 'success'").select("pay_id", "guid", "session_id", "time_stamp").dropDuplicates(["pay_id"])
