@@ -43,7 +43,7 @@ def orders_without_payment(events: DataFrame, payments: DataFrame, term_ms: int
     near = paid.select("guid", "block", "last", none.alias("next")).unionByName(
         paid.select("guid", (F.col("block") - 1).alias("block"), none.alias("last"), F.col("first").alias("next")))
     near = near.groupBy("guid", "block").agg(F.max("last").alias("last"), F.min("next").alias("next"))
-    orders = events.where(tidy_name() == "submitorder").select("log_id", "guid", "session_id", "time_stamp").dropDuplicates(["log_id"])
+    orders = events.where(tidy_name("event_id") == "submitorder").select("log_id", "guid", "session_id", "time_stamp").dropDuplicates(["log_id"])
     known = orders.withColumn("block", block("time_stamp")).join(near, ["guid", "block"], "left")
     is_paid = (F.col("last") >= F.col("time_stamp")) | (F.col("next") <= F.col("time_stamp") + term_ms)
     return known.where(~F.coalesce(is_paid, F.lit(False))).select("log_id", "guid", "session_id", ms_to_ts("time_stamp").alias("order_time"))

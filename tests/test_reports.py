@@ -12,3 +12,9 @@ def test_funnel_counts_steps_however_their_names_are_written(spark):
     events = spark.createDataFrame([(1, 7, 1, "addCart", 5, "ios"), (2, 7, 1, " ADDCART\t", 6, "ios"), (3, 7, 1, "SubmitOrder\r\n", 7, "ios"), (4, 7, 1, "pageView", 8, "ios")], EVENTS)
     payments = spark.createDataFrame([(1, 7, 1, "success", 9), (2, 7, 1, "failed", 9)], PAYMENTS)
     assert [tuple(r)[1:] for r in reports.payment_funnel(events, payments).collect()] == [("ios", 2, 1, 1)]
+
+
+def test_unpaid_orders_are_found_however_their_names_are_written(spark):
+    events = spark.createDataFrame([(1, 7, 1, "submitOrder", 0, "ios"), (2, 8, None, "\tSUBMITORDER ", 0, "ios"), (3, 9, 1, "addCart", 0, "ios")], EVENTS)
+    payments = spark.createDataFrame([(1, 7, 1, "success", 900_000), (2, 8, 1, "success", 900_001)], PAYMENTS)
+    assert [tuple(r) for r in reports.orders_without_payment(events, payments).select("log_id", "guid", "session_id").collect()] == [(2, 8, None)]
