@@ -18,3 +18,12 @@ def test_unpaid_orders_are_found_however_their_names_are_written(spark):
     events = spark.createDataFrame([(1, 7, 1, "submitOrder", 0, "ios"), (2, 8, None, "\tSUBMITORDER ", 0, "ios"), (3, 9, 1, "addCart", 0, "ios")], EVENTS)
     payments = spark.createDataFrame([(1, 7, 1, "success", 900_000), (2, 8, 1, "success", 900_001)], PAYMENTS)
     assert [tuple(r) for r in reports.orders_without_payment(events, payments).select("log_id", "guid", "session_id").collect()] == [(2, 8, None)]
+
+
+def test_funnel_counts_repeated_landings_once_and_payments_where_their_session_began(spark):
+    rows = [(2, 7, 1, "addCart", 5, "web"), (1, 7, 1, "pageView", 6, "ios"), (3, 8, None, "addCart", 5, "web")]
+    paid = [(1, 7, 1, "success", 3_600_000), (2, 8, None, "success", 3_600_000)]
+    got = reports.payment_funnel(spark.createDataFrame(rows * 2, EVENTS), spark.createDataFrame(paid * 2, PAYMENTS))
+    hours = [datetime(1970, 1, 1, hour) for hour in (0, 1)]
+    want = {(hours[0], "web", 2, 0, 0), (hours[1], "ios", 0, 0, 1), (hours[1], None, 0, 0, 1)}
+    assert {tuple(r) for r in got.collect()} == want and got.count() == 3
