@@ -27,3 +27,10 @@ def test_funnel_counts_repeated_landings_once_and_payments_where_their_session_b
     hours = [datetime(1970, 1, 1, hour) for hour in (0, 1)]
     want = {(hours[0], "web", 2, 0, 0), (hours[1], "ios", 0, 0, 1), (hours[1], None, 0, 0, 1)}
     assert {tuple(r) for r in got.collect()} == want and got.count() == 3
+
+
+def test_orders_are_unpaid_once_and_only_without_a_success_in_time(spark):
+    events = [(i, i, 1, "submitOrder", 1_000_000, "ios") for i in range(1, 6)]
+    paid = [(1, 1, 1, "success", 1_000_000), (2, 2, 1, "success", 999_999), (3, 3, 1, "Success", 1_000_001), (4, 4, 2, "success", 1_900_000)]
+    got = reports.orders_without_payment(spark.createDataFrame(events * 2, EVENTS), spark.createDataFrame(paid * 2, PAYMENTS))
+    assert sorted(r.log_id for r in got.collect()) == [2, 3, 5]
