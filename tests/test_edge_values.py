@@ -48,7 +48,7 @@ def test_as_of_enrichment_keeps_large_ids(spark):
     rows = [("profile", 1, at, None, large, 30, "x"), ("event", 1, at, large, None, None, None), ("event", 2, at, large + 2, None, None, None)]
     schema = "side string, guid long, arrival_ts timestamp, log_id long, update_id long, age int, city string"
     batch = spark.createDataFrame(rows, schema)
-    enriched, carry = as_of_step(batch, batch.limit(0).select("guid", "arrival_ts", "update_id", "age", "city"))
+    enriched, carry = as_of_step("log_id")(batch, batch.limit(0).select("guid", "arrival_ts", "update_id", "age", "city"))
     got = {(r.log_id, r.update_id, r.age) for r in enriched.collect()}
     assert [r.update_id for r in carry.collect()] == [large]
     assert got == {(large, large, 30), (large + 2, None, None)}
