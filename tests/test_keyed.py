@@ -105,3 +105,50 @@ def test_abandoned_carts_equal_a_plain_loop(spark, scratch):
         keyed.run_keyed(keyed.abandoned_carts(spark.readStream.schema(schema).parquet(f"{scratch}/in")), f"{scratch}/out", f"{scratch}/state")
     got = spark.read.parquet(f"{scratch}/out").select("cart_id", "guid", F.unix_seconds("abandoned_at") - 1800, "adds", "items")
     assert sorted(map(list, got.collect())) == carts(events)
+
+
+class Kept:
+    """State, timers and clock of one key, counting reads and writes."""
+
+    def __init__(self):
+        self.rows, self.timers, self.calls = [], [], 0
+
+    def getListState(self, name, schema):
+        return self
+
+    def get(self):
+        self.calls += 1
+        return iter(self.rows)
+
+    def put(self, rows):
+        self.calls += 1
+        self.rows = rows
+
+    def clear(self):
+        self.put([])
+
+    def listTimers(self):
+        return iter(self.timers)
+
+    def deleteTimer(self, timer):
+        self.timers.remove(timer)
+
+    def registerTimer(self, timer):
+        self.timers.append(timer)
+
+    def getCurrentWatermarkInMs(self):
+        return self.now
+
+
+def test_carts_of_many_users_take_one_read_and_one_write_of_state():
+    kept, processor = Kept(), keyed.AbandonedCarts(1_000_000)
+    processor.init(kept)
+    users = [str(2**60 + i) for i in range(500)]
+    rows = pd.DataFrame({"guid": users, "us": range(500), "log_id": range(500), "ordered": False, "item": "p"})
+    kept.now = 0
+    assert sum(map(len, processor.handleInputRows((1,), iter([rows[:300], rows[300:]]), kept))) == 0
+    assert kept.calls == 2 and kept.timers == [1001]
+    kept.now = 1001
+    told = pd.concat(processor.handleExpiredTimer((1,), kept, None))
+    assert kept.calls == 4 and kept.timers == []
+    assert sorted(told.guid) == sorted(users) and set(told.adds) == {1} and told["items"].tolist() == [["p"]] * 500
