@@ -81,3 +81,18 @@ def test_seen_ids_are_forgotten_after_the_horizon(spark, scratch):
     last = land((4, 1000))
     assert sorted(r.message_id for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 3, 4]
     assert last.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
+def test_window_join_pairs_over_micro_batches_and_keeps_only_open_windows(spark, scratch):
+    """Events and payments of one user at the given seconds; the windows are 20 seconds long."""
+    schemas = {"events": "log_id long, guid long, arrival_ts timestamp", "payments": "pay_id long, guid long, arrival_ts timestamp"}
+    for landed in ({"events": [1, 21, 61], "payments": [2, 62]}, {"events": [63, 100], "payments": [64, 101]}):
+        for name, seconds in landed.items():
+            rows = spark.createDataFrame([(s, 7, s) for s in seconds], schemas[name].replace("timestamp", "long"))
+            rows.withColumn("arrival_ts", F.timestamp_seconds("arrival_ts")).write.mode("append").parquet(f"{scratch}/{name}")
+        streams = [spark.readStream.schema(schema).parquet(f"{scratch}/{name}") for name, schema in schemas.items()]
+        jobs.run_window_join(*streams, f"{scratch}/out", f"{scratch}/state")
+    pairs = read_committed(spark, f"{scratch}/out", "rows", "log_id long, pay_id long").collect()
+    assert sorted(map(tuple, pairs)) == [(1, 2), (61, 62), (61, 64), (63, 62), (63, 64), (100, 101)]
+    kept = read_committed(spark, f"{scratch}/out", "open", "side string, id long", with_batch=True).collect()
+    assert sorted((r.batch_id, r.id) for r in kept) == [(0, 61), (0, 62), (1, 100), (1, 101)]
