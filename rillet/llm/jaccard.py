@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet._shipping import ship_package
@@ -135,10 +135,10 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 either.append(len(both) - shared[-1])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared, pa.int64()), pa.array(either, pa.int64())], names=["id", "pivot", "shared", "either"])
 
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("elements").alias(f"_{name}"))
     kind = pairs.schema["id"].dataType.simpleString()
-    both = pairs.join(side("id"), "id").join(side("pivot"), "pivot")
-    return both.select("id", "pivot", "_id", "_pivot").mapInArrow(run, f"id {kind}, pivot {kind}, shared long, either long")
+    # Columns keep their names until the sets are joined, so that both joins read one shuffle of them.
+    both = pairs.alias("pair").join(sets.alias("one"), F.expr("pair.id = one.id")).join(sets.alias("other"), F.expr("pair.pivot = other.id"))
+    return both.select("pair.id", "pair.pivot", F.col("one.elements").alias("_id"), F.col("other.elements").alias("_pivot")).mapInArrow(run, f"id {kind}, pivot {kind}, shared long, either long")
 
 
 def join_region(sets: list[np.ndarray], others: int, label: np.ndarray, alike: float) -> list[tuple[int, int]]:
@@ -204,6 +204,16 @@ def within_regions(members: DataFrame, sets: DataFrame, percent: int, block: int
     return dealt.repartition("place").sortWithinPartitions("place", "asking", "id").mapInArrow(run, f"id {kind}, pivot {kind}")
 
 
+def of_each_element(members: DataFrame, total: Column, name: str) -> DataFrame:
+    """The members with an aggregate of all rows of their ``element``.
+
+    An element's rows meet in one task, but for those of frequent ones, which are summed up before they are joined.
+    """
+    often, seldom = members.where("element < 0"), members.where("element >= 0")  # the highest bit marks frequent ones
+    totals = often.groupBy("element").agg(total.alias(name))
+    return often.join(totals, "element").unionByName(seldom.withColumn(name, total.over(Window.partitionBy("element"))))
+
+
 def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, percent: int = 85) -> DataFrame:
     """``key``, ``n_shingles`` (distinct n-grams) and ``component_id``, the smallest key that links lead to.
 
@@ -223,25 +233,22 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     last = spark.sparkContext.broadcast(frequent(docs, text, words))  # 8 MB at most
     outline = stored(outlines(docs, key, text, words, percent, last), "outlines")
-    texts = outline.where("copy is not null").groupBy("copy").agg(F.min(F.struct("id", "first", "least")).alias("one"))
-    members = texts.select("one.id", "one.least", F.explode("one.first").alias("element"))
-    often, seldom = members.where("element < 0"), members.where("element >= 0")  # the highest bit marks frequent ones
-    counts = often.groupBy("element").agg(F.count("*").alias("n"))
-    seldom = seldom.withColumn("n", F.count("*").over(Window.partitionBy("element")))
-    members = stored(often.join(counts, "element").unionByName(seldom).where("n > 1"), "members")
-    near = members.groupBy("id").agg(F.sum("n").alias("met"), F.count("*").alias("shared"), F.first("least").alias("least"))
-    near = stored(near.where("shared >= least").select("id", "met", F.expr("(least - 1) div 2 as spare")), "near")
-    members = members.join(near, "id")
-
-    sets = element_sets(docs.join(near.select(F.col("id").alias(key)), key, "left_semi"), key, text, words)
-    sets = stored(sets.dropDuplicates(["id"]), "sets")
+    texts = outline.where("copy is not null").groupBy("copy").agg(F.min(F.struct("id", "first")).alias("one"))
+    members = of_each_element(texts.select("one.id", F.explode("one.first").alias("element")), F.count("*"), "n").where("n > 1")
+    least, own = outline.where("copy is not null").groupBy("id").agg(F.first("least").alias("least")), Window.partitionBy("id")
+    members = members.join(least, "id").select("id", "element", "least", F.sum("n").over(own).alias("met"), F.count("*").over(own).alias("shared"))
+    members = stored(members.where("shared >= least").select("id", "element", "met", F.expr("(least - 1) div 2 as spare")), "members")
 
     # The set that shares most with others, as the source of many copies does, is an element's pivot.
-    pivots = members.groupBy("element").agg(F.max(F.struct("met", "id")).alias("best")).select("element", F.col("best.id").alias("pivot"))
-    pairs = members.join(pivots, "element").where("id <> pivot").groupBy("id", "pivot").agg(F.count("*").alias("n"), F.first("spare").alias("spare"))
+    pivots = of_each_element(members, F.max(F.struct("met", "id")), "best").select("id", "spare", F.col("best.id").alias("pivot"))
+    pairs = pivots.where("id <> pivot").groupBy("id", "pivot").agg(F.count("*").alias("n"), F.first("spare").alias("spare"))
     # Linked sets share ``least`` elements.  If each forgoes less than half as many, one is left that both still have.
     fewest = Window.partitionBy("id").orderBy("n", "pivot").rowsBetween(Window.unboundedPreceding, 0)
-    pairs = pairs.withColumn("forgone", F.sum("n").over(fewest)).where("forgone > spare").select("id", "pivot")
+    pairs = stored(pairs.withColumn("forgone", F.sum("n").over(fewest)).where("forgone > spare").select("id", "pivot"), "pairs")
+
+    met = stored(pairs.select("id").unionAll(pairs.select("pivot")).distinct(), "met")
+    sets = element_sets(docs.join(met.select(F.col("id").alias(key)), key, "left_semi"), key, text, words)
+    sets = stored(sets.dropDuplicates(["id"]), "sets")
     linked = F.expr(f"100 * shared >= {percent} * either").alias("linked")
     measured = stored(distances(pairs, sets).select("*", linked), "distances")
     region = measured.unionByName(measured.select("pivot").distinct().selectExpr("pivot as id", "pivot", "1L as shared", "1L as either", "true as linked"))

@@ -56,6 +56,25 @@ def test_components_equal_all_pairs(spark, seed):
     assert sorted(map(tuple, got.collect())) == plain(rows)
 
 
+def test_rows_without_an_id_are_left_out_and_repeated_ones_kept(spark):
+    rows = texts(3, hot=20)
+    table = spark.createDataFrame([*rows, *rows[::3], (None, rows[0][1]), (None, None)], "doc_id long, text string")
+    assert sorted(map(tuple, jaccard.jaccard_components(table).collect())) == sorted([*plain(rows), *plain(rows)[::3]])
+
+
+def test_both_sides_of_measured_pairs_come_from_one_shuffle_of_the_sets(spark, tmp_path):
+    number = lambda *values: np.array(values, np.uint32).tobytes()
+    spark.createDataFrame([(1, number(1, 2, 3)), (2, number(2, 3, 4, 5)), (3, number(9))], "id long, elements binary").write.parquet(str(tmp_path / "sets"))
+    pairs = spark.createDataFrame([(2, 1), (3, 1)], "id long, pivot long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = jaccard.distances(pairs, spark.read.parquet(str(tmp_path / "sets")))
+        assert sorted(map(tuple, found.collect())) == [(2, 1, 2, 5), (3, 1, 0, 4)]
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_cells_of_a_region_lose_no_link():
     """Many clusters in one region: it is divided by pivots, and sets of different clusters stay apart."""
     rng = np.random.default_rng(4)
