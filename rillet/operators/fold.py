event_flood_flags: shuffle events to their blocks once

Symptom: 179 MB of shuffle were written and 212 MB read for 50 MB of stored events.
Evidence: the running fold shuffled all rows to their blocks twice, 66 and 73 MB, once for the blocks' totals and once for the results; each row carried a struct of four numbers that follow from its time.
Fix: both passes read one shuffle, and what each block starts from is sent to it by itself; a value given as an expression is made after the shuffle and the sort. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 913 -> 762 s, shuffle 1.96 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 4707 -> 3404 s, shuffle 11.95 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 33 -> 43 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 996 -> 622 s, shuffle 1.91 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -2,7 +2,8 @@
 
 A loop over a key's rows would need all of them in one task.  Here the rows are cut into blocks of the ordering column:
 each block is folded by itself, the blocks' totals are folded in order, and each block then starts again from what came
-before it.  So a hot key is spread over as many tasks as it has blocks.
+before it.  So a hot key is spread over as many tasks as it has blocks.  Rows are shuffled to their blocks once; only what
+blocks start from is sent after them.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet._shipping import ship_package
@@ -19,7 +20,7 @@ from rillet.functions import epoch_block
 
 
 def rolling_fold(
-    df: DataFrame, key: str, order_by: Sequence[str], value: str, combine: Callable[[Any, Any], Any],
+    df: DataFrame, key: str, order_by: Sequence[str], value: str | Column, combine: Callable[[Any, Any], Any],
     out: str = "folded", block: int = 1 << 16,
 ) -> DataFrame:
     """``combine`` of all values of the key up to each row, in ``order_by`` order.
@@ -28,11 +29,24 @@ def rolling_fold(
     associative, but the order of its arguments may matter.  The first value stands for itself; nulls are skipped, and the
     result is null while all values are null.  ``order_by`` names columns that together are unique within a key, of which
     the first is integral and cut at multiples of ``block``.  Null keys are one key.  Output: ``order_by``, ``key``, ``out``.
+    ``value`` is a column's name, or an expression that is evaluated after the shuffle, which then needn't carry it.
     """
     ship_package()
-    kind = {name: df.schema[name].dataType.simpleString() for name in [key, value, *order_by]}
-    rows = df.select(F.col(key).alias("k"), epoch_block(order_by[0], block).alias("b"), F.lit(True).alias("own"), F.col(value).alias("v"), *(F.col(name).alias(f"o{i}") for i, name in enumerate(order_by)))
+    kind = {name: df.schema[name].dataType.simpleString() for name in [key, *order_by]}
+    value = F.col(value) if isinstance(value, str) else value
+    item = df.select(value).schema[0].dataType.simpleString()
     order = [f"o{i}" for i in range(len(order_by))]
+    longest = max(df.columns, key=len)  # names made of it are new
+    place, start, number = (longest + end for end in ("_block", "_start", "_number"))
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        """Rows by block, numbered from 1, with their values; a block's ``start`` comes first.
+
+        The window keeps a block together whatever becomes of the shuffles before it, and values are made after its sort.
+        """
+        window = Window.partitionBy(key, place).orderBy(F.isnull(start), *order_by)
+        rows = rows.withColumn(number, F.row_number().over(window))
+        return rows.select(F.col(key).alias("k"), F.col(place).alias("b"), F.col(number).alias("i"), F.isnull(start).alias("own"), F.coalesce(start, value).alias("v"), *(F.col(name).alias(o) for o, name in zip(order, order_by)))
 
     def add(total: Any, item: Any) -> Any:
         return total if item is None else item if total is None else combine(total, item)
@@ -42,10 +56,10 @@ def rolling_fold(
         at = total = None
         for batch in batches:
             done = []
-            for place, item in zip(zip(batch["k"].to_pylist(), batch["b"].to_pylist()), batch["v"].to_pylist()):
-                if place != at:
+            for k, b, i, item in zip(*(batch[name].to_pylist() for name in "kbiv")):
+                if i == 1:
                     done.append((at, total))
-                    at, total = place, None
+                    at, total = (k, b), None
                 total = add(total, item)
             yield table(done, batch.schema)
             schema = batch.schema
@@ -70,20 +84,19 @@ def rolling_fold(
             yield pa.RecordBatch.from_arrays([batch["k"], batch["b"], pa.array(found, batch.schema.field("v").type)], names=["k", "b", "v"])
 
     def running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = total = None
+        total = None
         for batch in batches:
             found = []
-            for place, item in zip(zip(batch["k"].to_pylist(), batch["b"].to_pylist()), batch["v"].to_pylist()):
-                if place != at:
-                    at, total = place, None
-                total = add(total, item)
+            for i, item in zip(batch["i"].to_pylist(), batch["v"].to_pylist()):
+                total = add(None if i == 1 else total, item)
                 found.append(total)
             columns = [*(batch[name] for name in order), batch["k"], pa.array(found, batch.schema.field("v").type)]
             yield pa.RecordBatch.from_arrays(columns, names=[*order_by, key, out]).filter(batch["own"])
 
-    brief = f"k {kind[key]}, b long, v {kind[value]}"
-    in_blocks = rows.repartition("k", "b").sortWithinPartitions("k", "b", *order).select("k", "b", "v").mapInArrow(totals, brief)
+    brief = f"k {kind[key]}, b long, v {item}"
+    dealt = df.withColumn(place, epoch_block(order_by[0], block)).repartition(key, place).withColumn(start, F.lit(None).cast(item))
+    in_blocks = in_order(dealt).select("k", "b", "i", "v").mapInArrow(totals, brief)
     starts = in_blocks.repartition("k").sortWithinPartitions("k", "b").mapInArrow(before, brief).where("v is not null")
-    both = rows.unionByName(starts.withColumn("own", F.lit(False)), allowMissingColumns=True)
+    starts = starts.repartition("k", "b").select(F.col("k").alias(key), F.col("b").alias(place), F.col("v").alias(start))
     names = ", ".join(f"`{name}` {kind[name]}" for name in [*order_by, key])
-    return both.repartition("k", "b").sortWithinPartitions("k", "b", "own", *order).mapInArrow(running, f"{names}, `{out}` {kind[value]}")
+    return in_order(dealt.unionByName(starts, allowMissingColumns=True)).mapInArrow(running, f"{names}, `{out}` {item}")

@@ -36,3 +36,13 @@ def test_fold_equals_a_plain_loop(spark, kind, combine):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert rolling_fold(table.limit(0), "key", ["at", "place"], "value", combine).collect() == []
+
+
+def test_rows_are_shuffled_once(spark):
+    table = spark.createDataFrame([(i, i % 3 or None, -i) for i in range(300)], "at long, key int, less long")
+    for value in ("less", F.col("at") * -1):
+        folded = rolling_fold(table, "key", ["at"], value, lambda a, b: a + b, block=50)
+        assert sorted(map(tuple, folded.collect())) == [(i, i % 3 or None, -sum(range(i % 3, i + 1, 3))) for i in range(300)]
+        plan = folded._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+        # the rows to their blocks, totals to their keys, and what blocks start from
+        assert plan.count("- Exchange") == 3 and plan.count("ReusedExchange") == 1
