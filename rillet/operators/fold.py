event_flood_flags: read struct values as columns

Symptom: two thirds of the CPU time go to Python workers: 47 of 64 s for 2.2 million events.
Evidence: turning a struct column into Python values takes 4.2 of the 6 s that the fold needs for 300,000 rows, since pyarrow makes an object for every field of every row.
Fix: convert each field as a column and put rows together from them; nulls and nested values come out as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 913 -> 762 s, shuffle 1.96 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 4707 -> 3404 s, shuffle 11.95 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 33 -> 43 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 996 -> 622 s, shuffle 1.91 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -19,6 +19,15 @@ from rillet._shipping import ship_package
 from rillet.functions import epoch_block
 
 
+def plain(column: pa.Array) -> list:
+    """``to_pylist``, which is slow for structs, with their fields read as columns."""
+    if not pa.types.is_struct(column.type) or not column.type.num_fields:
+        return column.to_pylist()
+    names = [field.name for field in column.type]
+    fields = zip(*(field.to_pylist() for field in column.flatten()))
+    return [dict(zip(names, row)) if valid else None for valid, row in zip(column.is_valid().to_pylist(), fields)]
+
+
 def rolling_fold(
     df: DataFrame, key: str, order_by: Sequence[str], value: str | Column, combine: Callable[[Any, Any], Any],
     out: str = "folded", block: int = 1 << 16,
@@ -56,7 +65,7 @@ def rolling_fold(
         at = total = None
         for batch in batches:
             done = []
-            for k, b, i, item in zip(*(batch[name].to_pylist() for name in "kbiv")):
+            for k, b, i, item in zip(*(plain(batch[name]) for name in "kbiv")):
                 if i == 1:
                     done.append((at, total))
                     at, total = (k, b), None
@@ -76,7 +85,7 @@ def rolling_fold(
         key, total = None, None
         for batch in batches:
             found = []
-            for k, item in zip(batch["k"].to_pylist(), batch["v"].to_pylist()):
+            for k, item in zip(batch["k"].to_pylist(), plain(batch["v"])):
                 if k != key:
                     key, total = k, None
                 found.append(total)
@@ -87,7 +96,7 @@ def rolling_fold(
         total = None
         for batch in batches:
             found = []
-            for i, item in zip(batch["i"].to_pylist(), batch["v"].to_pylist()):
+            for i, item in zip(batch["i"].to_pylist(), plain(batch["v"])):
                 total = add(None if i == 1 else total, item)
                 found.append(total)
             columns = [*(batch[name] for name in order), batch["k"], pa.array(found, batch.schema.field("v").type)]

@@ -2,10 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.operators.fold import rolling_fold
+from rillet.operators.fold import plain, rolling_fold
 
 
 def join_text(a, b):
@@ -28,8 +29,8 @@ def test_fold_equals_a_plain_loop(spark, kind, combine):
         want.append((at, place, key, state[key]))
     table = spark.createDataFrame(rows, f"at long, place int, key string, value {kind}").repartition(5)
     folded = rolling_fold(table, "key", ["at", "place"], "value", combine, block=100)
-    plain = lambda value: value.asDict() if hasattr(value, "asDict") else value
-    assert sorted(((r.at, r.place, r.key, plain(r.folded)) for r in folded.collect()), key=lambda r: r[:2]) == want
+    unpacked = lambda value: value.asDict() if hasattr(value, "asDict") else value
+    assert sorted(((r.at, r.place, r.key, unpacked(r.folded)) for r in folded.collect()), key=lambda r: r[:2]) == want
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would merge tasks of a few rows
     try:
         assert folded.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 4
@@ -46,3 +47,9 @@ def test_rows_are_shuffled_once(spark):
         plan = folded._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
         # the rows to their blocks, totals to their keys, and what blocks start from
         assert plan.count("- Exchange") == 3 and plan.count("ReusedExchange") == 1
+
+
+def test_plain_values_equal_those_of_pyarrow():
+    structs = pa.array([{"a": 1, "b": {"c": "x"}}, None, {"a": None, "b": None}, {"a": 2, "b": {"c": None}}])
+    for column in (structs, structs[1:3], structs[:0], pa.array([1, None]), pa.array([{}, None], pa.struct([]))):
+        assert plain(column) == column.to_pylist()
